@@ -8,13 +8,17 @@ session's shared folder (see `session.shared_root`).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from . import schemas
 from .plans import customers as C
 from .plans import demand as D
+from .plans import facts as X
 from .plans import quality as Q
 from .plans import restaurants as R
 from .plans import riders as V
-from .sources import load_tables
+from .session import work_folder
+from .sources import load_tables, read_source_csv, read_table, write_source_csv
 
 
 def customer_top_dishes(spark: SparkSession, folder: str) -> DataFrame:
@@ -272,3 +276,78 @@ def delivery_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def reference_integrity_check(spark: SparkSession, folder: str) -> DataFrame:
     return Q.reference_integrity_check(load_tables(spark, folder))
+
+
+# ---------------------------------------------------------------- facts, KPIs, estimates
+
+def city_monthly_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return X.city_monthly_kpis(t.orders, t.deliveries, t.restaurants)
+
+
+def approx_distinct_customers_by_city_month(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return X.approx_distinct_customers_by_city_month(t.orders, t.restaurants)
+
+
+def approx_heavy_dishes(spark: SparkSession, folder: str) -> DataFrame:
+    return X.approx_heavy_dishes(load_tables(spark, folder).orders)
+
+
+def order_delivery_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the wide fact table, write it partitioned by order month, and read it back."""
+    out = work_folder(spark, "order_delivery_facts", folder) + "/table"
+    X.write_order_delivery_facts(X.order_delivery_facts(load_tables(spark, folder)), out)
+    return spark.read.parquet(out).select(*X.FACT_COLUMNS)
+
+
+# ---------------------------------------------------------------- curated tables
+
+def _write_flags(curated: DataFrame, path: str) -> None:
+    Q.time_flag_counts(curated).coalesce(1).write.mode("overwrite").json(path)
+
+
+def curate_food_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the curated orders table (Parquet by order month) and its time-flag counts."""
+    out = work_folder(spark, "curated_food_orders", folder)
+    curated = Q.curate_orders(read_table(spark, folder, "food_orders"))
+    (curated.withColumn("order_month", F.date_format("order_date", "yyyy-MM"))
+     .write.mode("overwrite").partitionBy("order_month").parquet(out + "/table"))
+    table = spark.read.parquet(out + "/table").select(*Q.CURATED_ORDER_COLUMNS)
+    _write_flags(table, out + "/time_flags")
+    return table
+
+
+def curate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the de-duplicated curated deliveries table and how many repeated rows were removed."""
+    out = work_folder(spark, "curated_deliveries", folder)
+    raw = read_table(spark, folder, "deliveries")
+    Q.curate_delivery_rows(raw).write.mode("overwrite").parquet(out + "/table")
+    table = spark.read.parquet(out + "/table")
+    removed = raw.agg(F.count(F.lit(1)).alias("raw_rows")).select(
+        "raw_rows", (F.col("raw_rows") - table.agg(F.count(F.lit(1))).scalar()).alias("repeated_rows_removed"))
+    removed.coalesce(1).write.mode("overwrite").json(out + "/repeats")
+    _write_flags(table, out + "/time_flags")
+    return table
+
+
+# ---------------------------------------------------------------- CSV exchange
+
+def restaurants_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Export restaurants as source-format CSV and read the copy back."""
+    path = work_folder(spark, "restaurants_csv", folder)
+    write_source_csv(read_table(spark, folder, "restaurants"), schemas.RESTAURANTS, path)
+    return read_source_csv(spark, path, schemas.RESTAURANTS)
+
+
+def dimension_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Export customers and riders as source-format CSV and read both copies back."""
+    base = work_folder(spark, "dimension_csv", folder)
+    parts = []
+    for name, schema, cols in (("customers", schemas.CUSTOMERS, ("customer_id", "customer_name", "reg_date")),
+                               ("riders", schemas.RIDERS, ("rider_id", "rider_name", "sign_up"))):
+        write_source_csv(read_table(spark, folder, name), schema, f"{base}/{name}")
+        back = read_source_csv(spark, f"{base}/{name}", schema)
+        parts.append(back.select(F.lit(name).alias("source"), F.col(cols[0]).alias("id"),
+                                 F.col(cols[1]).alias("name"), F.col(cols[2]).alias("day")))
+    return parts[0].unionByName(parts[1])

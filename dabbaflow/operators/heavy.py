@@ -1,0 +1,50 @@
+"""Frequent items: every value holding at least a given share of the rows.
+
+Each partition keeps a Misra-Gries summary of bounded size, which is sure
+to retain every value that is frequent within the partition.  A value that
+is frequent overall is frequent in at least one partition, so the union of
+the summaries is a complete candidate list of bounded size (at most
+`capacity` per partition).  The candidates are then counted exactly in a
+second pass, with the small candidate list joined to the rows.
+"""
+
+from __future__ import annotations
+
+from typing import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from ..shipping import ship_by_value
+
+
+def _summary(column: str, capacity: int, min_share: float):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        kept = pd.Series(dtype="int64")
+        rows = 0
+        for batch in batches:
+            rows += len(batch)
+            kept = kept.add(batch[column].dropna().value_counts(), fill_value=0)
+            if len(kept) > capacity:
+                cut = kept.nlargest(capacity + 1).iloc[-1]
+                kept = kept[kept > cut] - cut
+        # A summary count undercounts by at most rows / (capacity + 1).
+        possible = kept[kept + rows / (capacity + 1) >= min_share * rows]
+        yield pd.DataFrame({column: possible.index.astype(object), "_seen": possible.values.astype("int64")})
+    return run
+
+
+def frequent_values(df: DataFrame, column: str, min_share: float, capacity: int | None = None) -> DataFrame:
+    """Exact counts of every non-NULL `column` value making up at least `min_share` of the rows."""
+    capacity = capacity or int(2 / min_share) + 1
+    schema = T.StructType([T.StructField(column, df.schema[column].dataType), T.StructField("_seen", T.LongType())])
+    candidates = df.select(column).mapInPandas(_summary(column, capacity, min_share), schema).select(column).distinct()
+    total = df.agg(F.count(F.lit(1))).scalar()
+    counts = (df.select(column).join(candidates, column, "left_semi")
+              .groupBy(column).agg(F.count(F.lit(1)).alias("n")))
+    return counts.where(F.col("n") >= total * F.lit(min_share))
+
+
+ship_by_value(__name__)

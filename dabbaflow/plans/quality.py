@@ -9,6 +9,8 @@ from ..functions import clock_flag, clock_seconds, is_delivered
 from . import sqltext as S
 
 DELIVERY_COLUMNS = ["delivery_id", "order_id", "rider_id", "delivery_status", "delivery_time"]
+CURATED_ORDER_COLUMNS = ["order_id", "customer_id", "restaurant_id", "order_item", "order_date", "order_time",
+                         "total_amount", "order_seconds", "time_flag"]
 
 
 def curate_orders(orders: DataFrame) -> DataFrame:

@@ -1,0 +1,15 @@
+"""Ship Python-side task functions with the job.
+
+Pandas-backed steps run inside Python workers.  On a cluster the package is
+normally shipped with `--py-files` or installed on every executor; marking
+the few modules that define such functions as pickled by value also lets
+them run where executors cannot import the package.
+"""
+
+import sys
+
+from pyspark import cloudpickle
+
+
+def ship_by_value(module_name: str) -> None:
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
