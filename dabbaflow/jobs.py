@@ -14,6 +14,7 @@ from . import schemas
 from .plans import customers as C
 from .plans import demand as D
 from .plans import facts as X
+from .plans import models as M
 from .plans import quality as Q
 from .plans import restaurants as R
 from .plans import riders as V
@@ -212,6 +213,11 @@ def seasonal_top_dishes(spark: SparkSession, folder: str) -> DataFrame:
     return D.seasonal_top_dishes(load_tables(spark, folder).orders)
 
 
+def peak_slot_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return D.peak_slot_by_city(t.orders, t.restaurants)
+
+
 def late_arriving_orders(spark: SparkSession, folder: str) -> DataFrame:
     return D.late_arriving_orders(load_tables(spark, folder).orders)
 
@@ -340,6 +346,9 @@ def restaurants_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     return read_source_csv(spark, path, schemas.RESTAURANTS)
 
 
+RESTAURANTS_CSV_ROUNDTRIP_SQL = "SELECT restaurant_id, restaurant_name, city, opening_hours FROM restaurants"
+
+
 def dimension_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Export customers and riders as source-format CSV and read both copies back."""
     base = work_folder(spark, "dimension_csv", folder)
@@ -351,3 +360,25 @@ def dimension_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
         parts.append(back.select(F.lit(name).alias("source"), F.col(cols[0]).alias("id"),
                                  F.col(cols[1]).alias("name"), F.col(cols[2]).alias("day")))
     return parts[0].unionByName(parts[1])
+
+
+DIMENSION_CSV_ROUNDTRIP_SQL = """
+SELECT 'customers' AS source, customer_id AS id, customer_name AS name, reg_date AS day FROM customers
+UNION ALL
+SELECT 'riders' AS source, rider_id AS id, rider_name AS name, sign_up AS day FROM riders
+"""
+
+
+# ---------------------------------------------------------------- models
+
+def customer_kmeans_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return M.customer_kmeans_segments(load_tables(spark, folder).orders)
+
+
+def delivery_time_model(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return M.delivery_time_model(t.orders, t.deliveries, t.restaurants)
+
+
+def customer_churn_model(spark: SparkSession, folder: str) -> DataFrame:
+    return M.customer_churn_model(load_tables(spark, folder).orders)

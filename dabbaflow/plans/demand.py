@@ -59,6 +59,30 @@ FROM (SELECT {_SQL_HOUR} AS h FROM food_orders) GROUP BY 1, 2 ORDER BY order_cou
 """
 
 
+def peak_slot_by_city(orders: DataFrame, restaurants: DataFrame) -> DataFrame:
+    """Each city's busiest two-hour slot; ties all kept, unreadable times left out.
+
+    Orders are counted per (restaurant, slot) before the restaurant join.
+    """
+    per = (orders.select("restaurant_id", slot_label(clock_hour(F.col("order_time"))).alias("time_slot"))
+           .where(F.col("time_slot").isNotNull())
+           .groupBy("restaurant_id", "time_slot").agg(F.count(F.lit(1)).alias("n")))
+    per = per.join(restaurants.select("restaurant_id", "city"), "restaurant_id")
+    counts = per.groupBy("city", "time_slot").agg(F.sum("n").cast("long").alias("order_count"))
+    return top_per_group(counts, ["city"], "order_count").select("city", "time_slot", "order_count")
+
+
+PEAK_SLOT_BY_CITY_SQL = f"""
+SELECT city, time_slot, order_count FROM (
+  SELECT *, rank() OVER (PARTITION BY city ORDER BY order_count DESC) AS r FROM (
+    SELECT r.city, lpad(CAST(h - h % 2 AS VARCHAR), 2, '0') || ':00 - '
+             || lpad(CAST((h - h % 2 + 2) % 24 AS VARCHAR), 2, '0') || ':00' AS time_slot, count(*) AS order_count
+    FROM (SELECT restaurant_id, {_SQL_HOUR} AS h FROM food_orders) o JOIN restaurants r ON o.restaurant_id = r.restaurant_id
+    WHERE h IS NOT NULL GROUP BY 1, 2))
+WHERE r = 1
+"""
+
+
 def weekday_hour_demand(orders: DataFrame) -> DataFrame:
     """Orders per weekday (Sunday 1) and hour of day: a demand heat map."""
     return (orders.groupBy(F.dayofweek("order_date").cast("int").alias("week_days"),

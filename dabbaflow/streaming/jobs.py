@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..plans.quality import CURATED_ORDER_COLUMNS, DELIVERY_COLUMNS
+from ..plans.demand import ORDER_TIME_SLOTS_SQL
+from ..plans.quality import CURATE_FOOD_ORDERS_SQL, CURATED_ORDER_COLUMNS, DELIVERY_COLUMNS
+from ..plans.restaurants import UNDELIVERED_ORDERS_SQL
+from ..plans.riders import RIDER_MONTHLY_EARNINGS_SQL
 from ..session import work_folder
 from ..sources import read_table
 from . import feeds, pipelines
@@ -87,3 +90,24 @@ def stream_daily_orders_watermark(spark: SparkSession, folder: str) -> DataFrame
     df = pipelines.daily_orders_with_watermark(feeds.export_stream(spark, folder, "food_orders"))
     feeds.to_files(df, table, ckpt).awaitTermination()
     return spark.read.parquet(table)
+
+
+# Once a feed has fully arrived, each streaming result equals a batch statement.
+STREAM_ORDER_SLOT_COUNTS_SQL = ORDER_TIME_SLOTS_SQL
+STREAM_MONTHLY_SALES_SQL = """
+SELECT CAST(year(order_date) AS INTEGER) AS year, CAST(month(order_date) AS INTEGER) AS month,
+       count(*) AS total_orders, CAST(sum(total_amount) AS DECIMAL(22,2)) AS total_sales
+FROM food_orders GROUP BY 1, 2
+"""
+STREAM_CITY_DAILY_REVENUE_SQL = """
+SELECT r.city, o.order_date, count(*) AS orders, CAST(sum(o.total_amount) AS DECIMAL(22,2)) AS revenue
+FROM food_orders o JOIN restaurants r ON o.restaurant_id = r.restaurant_id GROUP BY 1, 2
+"""
+STREAM_RIDER_EARNINGS_SQL = RIDER_MONTHLY_EARNINGS_SQL
+STREAM_DELIVERIES_DEDUP_SQL = """
+SELECT delivery_id, any_value(order_id) AS order_id, any_value(rider_id) AS rider_id,
+       any_value(delivery_status) AS delivery_status, any_value(delivery_time) AS delivery_time
+FROM deliveries GROUP BY delivery_id
+"""
+STREAM_CURATED_ORDERS_RESTART_SQL = CURATE_FOOD_ORDERS_SQL
+STREAM_UNDELIVERED_ORDERS_SQL = UNDELIVERED_ORDERS_SQL
