@@ -38,13 +38,23 @@ def global_rank(df: DataFrame, value: str, out: str, descending: bool, nulls_fir
     NULL values rank first or last as asked; equal values share a rank and
     leave a gap after them, as SQL RANK() does.
     """
+    return global_ranks(df, value, [(out, descending, nulls_first)])
+
+
+def global_ranks(df: DataFrame, value: str, ranks: list[tuple[str, bool, bool]]) -> DataFrame:
+    """Several RANK() columns over the whole table from one value histogram.
+
+    `ranks` lists (column, descending, nulls_first).  The histogram holds one
+    row per distinct value, so only it passes through a single task; the
+    ranks are joined back on the value (NULL matching NULL).
+    """
     hist = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy(_order(value, descending, nulls_first)).rowsBetween(Window.unboundedPreceding, -1)
-    ranks = hist.select(
-        F.col(value).alias("_v"),
-        (F.coalesce(F.sum("_n").over(before), F.lit(0)) + 1).cast("int").alias(out))
-    joined = df.join(ranks, df[value].eqNullSafe(ranks["_v"]), "inner")
-    return joined.drop("_v")
+    cols = [F.col(value).alias("_v")]
+    for out, descending, nulls_first in ranks:
+        before = Window.orderBy(_order(value, descending, nulls_first)).rowsBetween(Window.unboundedPreceding, -1)
+        cols.append((F.coalesce(F.sum("_n").over(before), F.lit(0)) + 1).cast("int").alias(out))
+    table = hist.select(*cols)
+    return df.join(table, df[value].eqNullSafe(table["_v"]), "inner").drop("_v")
 
 
 def top_distinct_values(df: DataFrame, value: str, n: int) -> DataFrame:

@@ -127,7 +127,8 @@ def lapsed_customers(orders: DataFrame, active_year: int = 2023, inactive_year:
     second year has no orders at all.
     """
     flags = _year_flags(orders, active_year, inactive_year)
-    return not_in_flags(flags, "customer_id", "in_active", "in_inactive")
+    second = orders.where(in_year("order_date", inactive_year))
+    return not_in_flags(flags, "customer_id", "in_active", "in_inactive", right_rows=second)
 
 
 LAPSED_CUSTOMERS_SQL = """
@@ -152,9 +153,8 @@ WHERE year(order_date) = 2023 AND customer_id IS NOT NULL
 
 def _gold(spend_col: str, orders: DataFrame):
     """spend > mean single-order amount, compared exactly as spend * count > sum."""
-    totals = orders.agg(F.sum("total_amount").alias("s"), F.count("total_amount").alias("c"))
-    s, c = totals.select("s").scalar(), totals.select("c").scalar()
-    return F.coalesce(F.col(spend_col) * c > s, F.lit(False))
+    totals = orders.agg(F.struct(F.sum("total_amount").alias("s"), F.count("total_amount").alias("c"))).scalar()
+    return F.coalesce(F.col(spend_col) * totals["c"] > totals["s"], F.lit(False))
 
 
 def customer_segments(orders: DataFrame) -> DataFrame:

@@ -171,11 +171,11 @@ def late_arriving_orders(orders: DataFrame, rows_per_block: int = 2_000_000) ->
     more than one block.
     """
     o = orders.select("order_id", "order_date")
-    bounds = o.agg(F.min("order_id").alias("lo"), F.max("order_id").alias("hi"), F.count(F.lit(1)).alias("n"))
-    lo, hi, n = (bounds.select(c).scalar() for c in ("lo", "hi", "n"))
-    blocks = F.greatest(F.ceil(n / F.lit(rows_per_block)), F.lit(1))
-    width = F.call_function("div", hi - lo, blocks) + 1
-    o = o.withColumn("block", F.call_function("div", F.col("order_id") - lo, width))
+    blocks = F.greatest(F.ceil(F.count(F.lit(1)) / F.lit(rows_per_block)), F.lit(1))
+    bounds = o.agg(F.struct(F.min("order_id").alias("lo"),
+                            (F.call_function("div", F.max("order_id") - F.min("order_id"), blocks) + 1).alias("width")))
+    b = bounds.scalar()
+    o = o.withColumn("block", F.call_function("div", F.col("order_id") - b["lo"], b["width"]))
     per_block = o.groupBy("block").agg(F.max("order_date").alias("block_high"))
     before_blocks = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     prior = per_block.select("block", F.max("block_high").over(before_blocks).alias("prior_high"))

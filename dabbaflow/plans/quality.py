@@ -104,8 +104,8 @@ def reference_integrity_check(tables) -> DataFrame:
         per_ref = child.groupBy(F.col(ref).alias("ref")).agg(F.count(F.lit(1)).alias("n"))
         keys = parent.select(F.col(key).alias("ref"), F.lit(True).alias("known"))
         j = per_ref.join(keys, "ref", "left")
-        bad_keys = parent.groupBy(key).agg(F.count(F.lit(1)).alias("c")).where(
-            F.col(key).isNull() | (F.col("c") > 1)).agg(F.count(F.lit(1))).scalar()
+        # Parent rows minus distinct non-NULL keys: above 0 when a key is NULL or repeated.
+        bad_keys = parent.agg(F.count(F.lit(1)) - F.count_distinct(F.col(key))).scalar()
         dangling = F.col("ref").isNotNull() & F.col("known").isNull()
         parts.append(j.agg(
             F.sum("n").alias("child_rows"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import clock_seconds, clock_text, elapsed_seconds, rating, round_div
-from ..operators import global_rank
+from ..operators import global_ranks
 from . import sqltext as S
 from .common import month_key, minute_hundredths, order_delivery_pairs
 
@@ -88,8 +88,7 @@ def rider_efficiency(orders: DataFrame, deliveries: DataFrame, extremes_only: bo
     per = (pairs.groupBy("rider_id")
            .agg(F.sum(minute_hundredths(F.col("elapsed"))).alias("s"), F.count("elapsed").alias("c"))
            .select("rider_id", round_div(F.col("s"), F.col("c") * 100, 2, 20).alias("avg_taken_time")))
-    ranked = global_rank(per, "avg_taken_time", "fastest_rank", descending=False, nulls_first=True)
-    ranked = global_rank(ranked, "avg_taken_time", "slowest_rank", descending=True, nulls_first=False)
+    ranked = global_ranks(per, "avg_taken_time", [("fastest_rank", False, True), ("slowest_rank", True, False)])
     if extremes_only:
         ranked = ranked.where((F.col("fastest_rank") == 1) | (F.col("slowest_rank") == 1))
     return ranked.select("rider_id", "avg_taken_time", "fastest_rank", "slowest_rank")
