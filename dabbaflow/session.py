@@ -31,10 +31,15 @@ def build_session(master: str | None = None, app_name: str = "dabbaflow", conf:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder named by spark.checkpoint.dir, read from the session."""
+    """The folder named by spark.checkpoint.dir, read from the session.
+
+    Falls back to a folder given at run time with SparkContext.setCheckpointDir.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not root:
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage so that "
