@@ -300,6 +300,15 @@ def approx_heavy_dishes(spark: SparkSession, folder: str) -> DataFrame:
     return X.approx_heavy_dishes(load_tables(spark, folder).orders)
 
 
+def customer_reorder_gap(spark: SparkSession, folder: str) -> DataFrame:
+    return C.customer_reorder_gap(load_tables(spark, folder).orders)
+
+
+def restaurant_dish_mix(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return R.restaurant_dish_mix(t.orders, t.restaurants)
+
+
 def order_delivery_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Build the wide fact table, write it partitioned by order month, and read it back."""
     out = work_folder(spark, "order_delivery_facts", folder) + "/table"

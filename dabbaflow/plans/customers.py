@@ -296,3 +296,36 @@ s AS (SELECT cohort, active AS cohort_size FROM a WHERE months_since = 0)
 SELECT a.cohort, a.months_since, s.cohort_size, a.active, {S.percent('a.active', 's.cohort_size')} AS retention_pct
 FROM a JOIN s ON a.cohort = s.cohort
 """
+
+
+def customer_reorder_gap(orders: DataFrame) -> DataFrame:
+    """Days between consecutive order days of each known customer, for reminder timing.
+
+    Orders are first folded to distinct (customer, day) pairs, partly on the
+    map side, so a company account with thousands of orders reaches the
+    per-customer window as at most one row per calendar day.  Returns the
+    number of order days, the first and last, the mean gap (exact, rounded
+    half up to 2 places), the median gap (interpolated between the two middle
+    gaps) and the longest gap.  Gap columns are NULL for one-day customers.
+    """
+    days = orders.where(F.col("customer_id").isNotNull()).select("customer_id", "order_date").distinct()
+    w = Window.partitionBy("customer_id").orderBy("order_date")
+    gaps = days.withColumn("gap", F.datediff("order_date", F.lag("order_date").over(w)))
+    per = gaps.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("order_days"), F.min("order_date").alias("first_order"),
+        F.max("order_date").alias("last_order"), F.sum("gap").alias("gap_sum"), F.count("gap").alias("gaps"),
+        F.median("gap").alias("median_gap_days"), F.max("gap").alias("longest_gap_days"))
+    return per.select("customer_id", "order_days", "first_order", "last_order",
+                      round_div(F.col("gap_sum"), F.col("gaps"), 2, 12).alias("mean_gap_days"),
+                      "median_gap_days", "longest_gap_days")
+
+
+CUSTOMER_REORDER_GAP_SQL = f"""
+SELECT customer_id, count(*) AS order_days, min(order_date) AS first_order, max(order_date) AS last_order,
+       {S.round_div('sum(gap)', 'count(gap)', 2, 12)} AS mean_gap_days,
+       CAST(median(gap) AS DOUBLE) AS median_gap_days, max(gap) AS longest_gap_days
+FROM (SELECT customer_id, order_date,
+             CAST(order_date - lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date) AS INTEGER) AS gap
+      FROM (SELECT DISTINCT customer_id, order_date FROM food_orders WHERE customer_id IS NOT NULL))
+GROUP BY customer_id
+"""
