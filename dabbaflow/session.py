@@ -18,6 +18,13 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Keyed streaming state (one entry per delivery id or order id) outgrows
+    # executor memory at scale; RocksDB keeps it on local disk with changelog
+    # checkpoints to the shared folder.  It must be set before a streaming job
+    # first starts, as the provider is recorded in its checkpoint.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

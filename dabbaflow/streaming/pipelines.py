@@ -43,7 +43,12 @@ def rider_earnings(deliveries: DataFrame, orders: DataFrame, riders: DataFrame,
 
 
 def first_deliveries(deliveries: DataFrame) -> DataFrame:
-    """Each delivery id once, the first time it is seen; later copies are dropped."""
+    """Each delivery id once, the first time it is seen; later copies are dropped.
+
+    Delivery rows carry a time of day but no date, so no watermark can bound
+    how late a copy may come: the state keeps every delivery id seen, which is
+    what RocksDB state storage (see `session.RECOMMENDED_CONF`) is for.
+    """
     return deliveries.dropDuplicates(["delivery_id"])
 
 
