@@ -82,7 +82,9 @@ def rider_efficiency(orders: DataFrame, deliveries: DataFrame, extremes_only: bo
 
     Riders are not looked up, so unknown and missing rider ids are kept.  The
     ranks come from a histogram of the rounded means, so the ranking step
-    holds one row per distinct mean rather than one per rider.
+    holds one row per distinct mean rather than one per rider: a mean lies in
+    0..1440 minutes at 2 places, so the histogram never exceeds 144,001 rows
+    however many riders there are.
     """
     pairs = order_delivery_pairs(orders, deliveries, delivered_only=True)
     per = (pairs.groupBy("rider_id")
