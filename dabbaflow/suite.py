@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from . import jobs
 from .session import work_folder
 
-# The reports the suite runs, with the source question's parameters as defaults.
+# The reports the suite runs, each with its default parameters.
 REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "customer_top_dishes": jobs.customer_top_dishes,
     "order_time_slots": jobs.order_time_slots,
