@@ -309,6 +309,11 @@ def restaurant_dish_mix(spark: SparkSession, folder: str) -> DataFrame:
     return R.restaurant_dish_mix(t.orders, t.restaurants)
 
 
+def city_alias_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return R.city_alias_revenue(t.orders, t.restaurants)
+
+
 def order_delivery_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Build the wide fact table, write it partitioned by order month, and read it back."""
     out = work_folder(spark, "order_delivery_facts", folder) + "/table"

@@ -52,3 +52,21 @@ def test_dish_mix_shares_and_lift(spark):
         (2, "Vada"): (1, Decimal("50.00"), Decimal("16.67"), Decimal("3.00")),
         (3, "Naan"): (2, Decimal("100.00"), Decimal("100.00"), Decimal("1.00")),
     }
+
+
+def test_city_alias_revenue_merges_spellings_and_former_names(spark):
+    rest = [(1, "A", "Bengaluru", None), (2, "B", " bangalore", None), (3, "C", "BENGALURU  ", None),
+            (4, "D", "Mumbai", None), (5, "E", "Bombay", None), (6, "F", "Pune", None), (7, "G", None, None),
+            (8, "H", "Goa", None)]
+    orders = [order(1, restaurant_id=1, amount="100.00"), order(2, restaurant_id=2, amount="50.50"),
+              order(3, restaurant_id=3, amount=None), order(4, restaurant_id=4, amount="80.00"),
+              order(5, restaurant_id=5, amount="80.00"), order(6, restaurant_id=6, amount="160.00"),
+              # outlet without a city and order without an outlet are left out; Goa has no orders
+              order(7, restaurant_id=7, amount="999.00"), order(8, restaurant_id=None, amount="999.00")]
+    t = make_tables(spark, restaurants=rest, orders=orders)
+    got = sorted(tuple(r) for r in R.city_alias_revenue(t.orders, t.restaurants).collect())
+    assert got == [
+        ("bengaluru", 3, 3, 3, Decimal("150.50"), 3),
+        ("mumbai", 2, 2, 2, Decimal("160.00"), 1),
+        ("pune", 1, 1, 1, Decimal("160.00"), 1),
+    ]
