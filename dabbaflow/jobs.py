@@ -314,6 +314,11 @@ def city_alias_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return R.city_alias_revenue(t.orders, t.restaurants)
 
 
+def rider_shift_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return V.rider_shift_overlap(t.orders, t.deliveries)
+
+
 def order_delivery_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Build the wide fact table, write it partitioned by order month, and read it back."""
     out = work_folder(spark, "order_delivery_facts", folder) + "/table"

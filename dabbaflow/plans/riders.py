@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -196,3 +196,58 @@ def approx_delivery_minute_quantiles(orders: DataFrame, deliveries: DataFrame, a
            .agg(F.count(F.lit(1)).alias("n"),
                 F.percentile_approx("m", [0.5, 0.9], accuracy).alias("q")))
     return per.select("rider_id", "n", F.col("q")[0].alias("p50_minutes"), F.col("q")[1].alias("p90_minutes"))
+
+
+def rider_shift_overlap(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Rider-days on which a rider carried orders whose delivery spans overlap, to spot double booking.
+
+    A Delivered row spans from its order's time to its hand-over (across
+    midnight when earlier on the clock); two spans of different orders
+    overlap when each starts before the other ends.  Rather than pairing
+    deliveries, a sweep does it exactly: rows are folded per start second,
+    a window per rider-day (at most 86,400 seconds, however busy the rider)
+    gives each second the latest end of earlier starts and the next later
+    start, and a row overlaps some other order exactly when an earlier span
+    ends after it starts, a later one starts before it ends, or another
+    order starts in the same second and both have length.  Returns rider-days
+    with at least one overlap: orders carried and orders involved.
+    """
+    pairs = order_delivery_pairs(orders, deliveries, delivered_only=True, order_cols=("order_date",))
+    rows = (pairs.where(F.col("rider_id").isNotNull() & F.col("elapsed").isNotNull())
+            .select("rider_id", "order_date", "order_id", F.col("order_seconds").alias("s"),
+                    (F.col("order_seconds") + F.col("elapsed")).alias("e"))
+            .distinct())
+    day = ["rider_id", "order_date"]
+    per_second = rows.groupBy(*day, "s").agg(
+        F.max("e").alias("second_end"),
+        F.count_distinct(F.when(F.col("e") > F.col("s"), F.col("order_id"))).alias("open_orders"))
+    w = Window.partitionBy(*day).orderBy("s")
+    swept = per_second.select(
+        *day, "s", "open_orders",
+        F.max("second_end").over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("prior_end"),
+        F.lead("s").over(w).alias("next_start"))
+    involved = (F.coalesce(F.col("prior_end") > F.col("s"), F.lit(False))
+                | F.coalesce(F.col("next_start") < F.col("e"), F.lit(False))
+                | ((F.col("e") > F.col("s")) & (F.col("open_orders") >= 2)))
+    out = (rows.join(swept, [*day, "s"]).groupBy(*day)
+           .agg(F.count_distinct("order_id").alias("orders"),
+                F.count_distinct(F.when(involved, F.col("order_id"))).alias("overlapping_orders")))
+    return out.where(F.col("overlapping_orders") > 0)
+
+
+# Brute force: every pair of spans of one rider-day is compared.
+RIDER_SHIFT_OVERLAP_SQL = f"""
+WITH spans AS (
+  SELECT DISTINCT d.rider_id, o.order_date, o.order_id, {S.clock_seconds('o.order_time')} AS s,
+         {S.clock_seconds('o.order_time')} + {S.elapsed('o.order_time', 'd.delivery_time')} AS e
+  FROM food_orders o JOIN deliveries d ON o.order_id = d.order_id
+  WHERE {S.delivered('d.delivery_status')} AND d.rider_id IS NOT NULL
+    AND {S.elapsed('o.order_time', 'd.delivery_time')} IS NOT NULL),
+hit AS (
+  SELECT DISTINCT a.rider_id, a.order_date, a.order_id FROM spans a JOIN spans b
+    ON a.rider_id = b.rider_id AND a.order_date = b.order_date AND a.order_id <> b.order_id
+   AND b.s < a.e AND a.s < b.e)
+SELECT p.rider_id, p.order_date, count(DISTINCT p.order_id) AS orders, count(DISTINCT h.order_id) AS overlapping_orders
+FROM spans p LEFT JOIN hit h ON p.rider_id = h.rider_id AND p.order_date = h.order_date AND p.order_id = h.order_id
+GROUP BY p.rider_id, p.order_date HAVING count(DISTINCT h.order_id) > 0
+"""

@@ -70,3 +70,47 @@ def test_city_alias_revenue_merges_spellings_and_former_names(spark):
         ("mumbai", 2, 2, 2, Decimal("160.00"), 1),
         ("pune", 1, 1, 1, Decimal("160.00"), 1),
     ]
+
+
+def test_shift_overlap_equals_brute_force_on_random_spans(spark):
+    import random
+    from conftest import delivery
+    from dabbaflow.plans import riders as V
+
+    rng = random.Random(11)
+    orders, deliveries, spans = [], [], {}
+    starts = ["11:59:00", "12:00:00", "12:00:00", "12:10:00", "12:30:00", "23:50:00", "7:5", None]
+    ends = ["12:00:00", "12:05:00", "12:20:00", "12:30:00", "12:45:00", "00:10:00", "N/A"]
+    for oid in range(1, 121):
+        day = rng.choice(["2023-05-01", "2023-05-02"])
+        start, end = rng.choice(starts), rng.choice(ends)
+        rider = rng.choice([1, 2, 3, None])
+        status = rng.choice(["Delivered", "Delivered", "delivered", "Failed"])
+        orders.append(order(oid, day=day, time=start))
+        copies = rng.choice([1, 1, 2])  # some delivery rows repeat exactly
+        for c in range(copies):
+            deliveries.append(delivery(oid * 10 + c, oid, rider, status, end))
+
+    def secs(t):
+        if t is None or t in ("7:5", "N/A"):
+            return None
+        h, m, s = (int(x) for x in t.split(":"))
+        return h * 3600 + m * 60 + s
+
+    for (oid, _c, _r, _i, day, start, _a) in orders:
+        for (_d, o2, rider, status, end) in deliveries:
+            if o2 != oid or rider is None or status.lower() != "delivered":
+                continue
+            s, e = secs(start), secs(end)
+            if s is None or e is None:
+                continue
+            spans.setdefault((rider, day), set()).add((oid, s, s + (e - s) % 86400))
+    expected = {}
+    for key, rows in spans.items():
+        hit = {a for (a, sa, ea) in rows for (b, sb, eb) in rows if a != b and sb < ea and sa < eb}
+        if hit:
+            expected[key] = (len({r[0] for r in rows}), len(hit))
+    t = make_tables(spark, orders=orders, deliveries=deliveries)
+    got = {(r["rider_id"], r["order_date"]): (r["orders"], r["overlapping_orders"])
+           for r in V.rider_shift_overlap(t.orders, t.deliveries).collect()}
+    assert expected and got == expected
