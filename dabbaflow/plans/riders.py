@@ -207,20 +207,20 @@ def rider_shift_overlap(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
     deliveries, a sweep does it exactly: rows are folded per start second,
     a window per rider-day (at most 86,400 seconds, however busy the rider)
     gives each second the latest end of earlier starts and the next later
-    start, and a row overlaps some other order exactly when an earlier span
+    start, and an order overlaps some other order exactly when an earlier span
     ends after it starts, a later one starts before it ends, or another
     order starts in the same second and both have length.  Returns rider-days
     with at least one overlap: orders carried and orders involved.
     """
     pairs = order_delivery_pairs(orders, deliveries, delivered_only=True, order_cols=("order_date",))
-    rows = (pairs.where(F.col("rider_id").isNotNull() & F.col("elapsed").isNotNull())
-            .select("rider_id", "order_date", "order_id", F.col("order_seconds").alias("s"),
-                    (F.col("order_seconds") + F.col("elapsed")).alias("e"))
-            .distinct())
+    # All spans of one order start together and nest, so the longest stands for them all.
+    spans = (pairs.where(F.col("rider_id").isNotNull() & F.col("elapsed").isNotNull())
+             .groupBy("rider_id", "order_id")
+             .agg(F.first("order_date").alias("order_date"), F.first("order_seconds").alias("s"),
+                  F.max(F.col("order_seconds") + F.col("elapsed")).alias("e")))
     day = ["rider_id", "order_date"]
-    per_second = rows.groupBy(*day, "s").agg(
-        F.max("e").alias("second_end"),
-        F.count_distinct(F.when(F.col("e") > F.col("s"), F.col("order_id"))).alias("open_orders"))
+    per_second = spans.groupBy(*day, "s").agg(
+        F.max("e").alias("second_end"), F.count_if(F.col("e") > F.col("s")).alias("open_orders"))
     w = Window.partitionBy(*day).orderBy("s")
     swept = per_second.select(
         *day, "s", "open_orders",
@@ -229,9 +229,8 @@ def rider_shift_overlap(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
     involved = (F.coalesce(F.col("prior_end") > F.col("s"), F.lit(False))
                 | F.coalesce(F.col("next_start") < F.col("e"), F.lit(False))
                 | ((F.col("e") > F.col("s")) & (F.col("open_orders") >= 2)))
-    out = (rows.join(swept, [*day, "s"]).groupBy(*day)
-           .agg(F.count_distinct("order_id").alias("orders"),
-                F.count_distinct(F.when(involved, F.col("order_id"))).alias("overlapping_orders")))
+    out = (spans.join(swept, [*day, "s"]).groupBy(*day)
+           .agg(F.count(F.lit(1)).alias("orders"), F.count_if(involved).alias("overlapping_orders")))
     return out.where(F.col("overlapping_orders") > 0)
 
 
