@@ -20,6 +20,11 @@ ANCHORS = ("the", "a", "is", "was", "of", "der", "die", "das", "ist", "le", "la"
 CELL_BYTES = 16 << 20
 
 
+def bound(value: Column, use) -> Column:
+    """use(value), with the value computed once however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def content_words(text: Column, anchors: tuple[str, ...] = ANCHORS) -> Column:
     """The content words of a text, lower-cased; anchors before a word are joined to it by _.
 
@@ -50,10 +55,8 @@ def spelled(spots: Column) -> Column:
 
 def with_spots(docs: DataFrame, text: str, name: str) -> DataFrame:
     """Adds the signatures of a text column; a null or blank text has none."""
-    content = F.coalesce(F.col(text), F.lit(""))
-    spotted = docs.withColumn("_words", content_words(content))
-    spots = F.when(F.element_at("_words", 1) == "^_", F.array().cast("array<int>")).otherwise(signatures(F.col("_words")))
-    return spotted.withColumn(name, spots).drop("_words")
+    found = lambda words: F.when(F.element_at(words, 1) == "^_", F.array().cast("array<int>")).otherwise(signatures(words))
+    return docs.withColumn(name, bound(content_words(F.coalesce(F.col(text), F.lit(""))), found))
 
 
 def near_pairs(docs: DataFrame, least: float = 0.8, key: str = "doc_id", text: str = "text") -> DataFrame:
