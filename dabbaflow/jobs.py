@@ -336,7 +336,7 @@ def curate_food_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Write the curated orders table (Parquet by order month) and its time-flag counts."""
     out = work_folder(spark, "curated_food_orders", folder)
     curated = Q.curate_orders(read_table(spark, folder, "food_orders"))
-    (curated.withColumn("order_month", F.date_format("order_date", "yyyy-MM"))
+    (curated.withColumn("order_month", F.date_format("order_date", "yyyy-MM")).hint("rebalance", "order_month")
      .write.mode("overwrite").partitionBy("order_month").parquet(out + "/table"))
     table = spark.read.parquet(out + "/table").select(*Q.CURATED_ORDER_COLUMNS)
     _write_flags(table, out + "/time_flags")

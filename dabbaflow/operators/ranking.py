@@ -57,6 +57,24 @@ def global_ranks(df: DataFrame, value: str, ranks: list[tuple[str, bool, bool]])
     return df.join(table, df[value].eqNullSafe(table["_v"]), "inner").drop("_v")
 
 
+def rank_in_group(df: DataFrame, group: str, value: str, out: str) -> DataFrame:
+    """Add `out`: RANK() by descending `value` within `group`, NULL last, without a task that holds a whole group.
+
+    A group is cut into ranges of the value, 64 to each doubling.  Rows are
+    ranked inside their range, and each range starts after the rows of all
+    higher ones.
+    """
+    size = F.col(value).cast("double")
+    part = F.when(F.col(value).isNull(), F.lit(-(1 << 20))).when(size < 1, F.lit(-1)).otherwise(F.floor(F.log2(size) * 64)).cast("int")
+    df = df.withColumn("_part", part)
+    higher = Window.partitionBy("_group").orderBy(F.col("_range").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    counts = df.groupBy(F.col(group).alias("_group"), F.col("_part").alias("_range")).agg(F.count(F.lit(1)).alias("_n"))
+    starts = counts.select("_group", "_range", F.coalesce(F.sum("_n").over(higher), F.lit(0)).alias("_start"))
+    inside = F.rank().over(Window.partitionBy(group, "_part").orderBy(F.col(value).desc_nulls_last()))
+    ranked = df.withColumn("_inside", inside).join(starts, F.col(group).eqNullSafe(F.col("_group")) & (F.col("_part") == F.col("_range")))
+    return ranked.withColumn(out, (F.col("_start") + F.col("_inside")).cast("int")).drop("_part", "_group", "_range", "_start", "_inside")
+
+
 def top_distinct_values(df: DataFrame, value: str, n: int) -> DataFrame:
     """Rows whose `value` is among the `n` highest distinct values (dense rank <= n)."""
     best = (df.select(value).where(F.col(value).isNotNull()).distinct()

@@ -148,10 +148,8 @@ SELECT order_item, {_SQL_SEASON} AS season, count(order_id) AS cnt_of_orders FRO
 def seasonal_top_dishes(orders: DataFrame) -> DataFrame:
     """Each season's most ordered dish; tied dishes joined into one sorted comma list."""
     winners = top_per_group(dish_season_counts(orders), ["season"], "cnt_of_orders")
-    return (winners.groupBy("season")
-            .agg(F.array_join(F.array_sort(F.collect_list("order_item")), ",").alias("fvrt_dish_season_wise"))
-            .select("season", F.when(F.col("fvrt_dish_season_wise") != "", F.col("fvrt_dish_season_wise"))
-                    .alias("fvrt_dish_season_wise")))
+    dishes = winners.groupBy("season").agg(F.array_sort(F.collect_list("order_item")).alias("dishes"))
+    return dishes.select("season", F.when(F.size("dishes") > 0, F.array_join("dishes", ",")).alias("fvrt_dish_season_wise"))
 
 
 SEASONAL_TOP_DISHES_SQL = f"""

@@ -112,8 +112,10 @@ def reference_integrity_check(tables) -> DataFrame:
             F.sum(F.when(F.col("ref").isNull(), F.col("n"))).alias("null_refs"),
             F.sum(F.when(dangling, F.col("n"))).alias("dangling_refs"),
             F.count_if(dangling).alias("distinct_dangling"))
-            .select(F.when(bad_keys > 0, F.raise_error(F.lit(f"parent key of {name} is NULL or repeated")))
-                    .otherwise(F.lit(name)).alias("relationship"),
+            # a filter stays in the plan whichever columns are asked for
+            .where(F.when(bad_keys > 0, F.raise_error(F.lit(f"parent key of {name} is NULL or repeated")).cast("boolean"))
+                   .otherwise(F.lit(True)))
+            .select(F.lit(name).alias("relationship"),
                     *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
                       for c in ("child_rows", "null_refs", "dangling_refs", "distinct_dangling")]))
     out = parts[0]

@@ -182,7 +182,7 @@ WHERE d.rider_id IS NOT NULL GROUP BY 1, 2
 """
 
 
-def approx_delivery_minute_quantiles(orders: DataFrame, deliveries: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_delivery_minute_quantiles(orders: DataFrame, deliveries: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Approximate median and 90th percentile of delivery minutes per rider.
 
     Uses Spark's mergeable quantile summaries, so each rider's values are
@@ -205,46 +205,46 @@ def rider_shift_overlap(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
     midnight when earlier on the clock); two spans of different orders
     overlap when each starts before the other ends.  Rather than pairing
     deliveries, a sweep does it exactly: rows are folded per start second,
-    a window per rider-day (at most 86,400 seconds, however busy the rider)
-    gives each second the latest end of earlier starts and the next later
-    start, and an order overlaps some other order exactly when an earlier span
+    a window per rider (who carries a few dozen orders a day at most) gives
+    each second the latest end of earlier starts, those of the day before
+    too, and the next later start, and an order overlaps some other order exactly when an earlier span
     ends after it starts, a later one starts before it ends, or another
     order starts in the same second and both have length.  Returns rider-days
     with at least one overlap: orders carried and orders involved.
     """
     pairs = order_delivery_pairs(orders, deliveries, delivered_only=True, order_cols=("order_date",))
+    start = F.unix_date("order_date").cast("long") * 86_400 + F.col("order_seconds")
     # All spans of one order start together and nest, so the longest stands for them all.
     spans = (pairs.where(F.col("rider_id").isNotNull() & F.col("elapsed").isNotNull())
              .groupBy("rider_id", "order_id")
-             .agg(F.first("order_date").alias("order_date"), F.first("order_seconds").alias("s"),
-                  F.max(F.col("order_seconds") + F.col("elapsed")).alias("e")))
+             .agg(F.first("order_date").alias("order_date"), F.first(start).alias("s"), F.max(start + F.col("elapsed")).alias("e")))
     day = ["rider_id", "order_date"]
-    per_second = spans.groupBy(*day, "s").agg(
+    per_second = spans.groupBy("rider_id", "s").agg(
         F.max("e").alias("second_end"), F.count_if(F.col("e") > F.col("s")).alias("open_orders"))
-    w = Window.partitionBy(*day).orderBy("s")
+    w = Window.partitionBy("rider_id").orderBy("s")
     swept = per_second.select(
-        *day, "s", "open_orders",
+        "rider_id", "s", "open_orders",
         F.max("second_end").over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("prior_end"),
         F.lead("s").over(w).alias("next_start"))
     involved = (F.coalesce(F.col("prior_end") > F.col("s"), F.lit(False))
                 | F.coalesce(F.col("next_start") < F.col("e"), F.lit(False))
                 | ((F.col("e") > F.col("s")) & (F.col("open_orders") >= 2)))
-    out = (spans.join(swept, [*day, "s"]).groupBy(*day)
+    out = (spans.join(swept, ["rider_id", "s"]).groupBy(*day)
            .agg(F.count(F.lit(1)).alias("orders"), F.count_if(involved).alias("overlapping_orders")))
     return out.where(F.col("overlapping_orders") > 0)
 
 
-# Brute force: every pair of spans of one rider-day is compared.
+# Brute force: every pair of spans of one rider is compared, in seconds since a fixed day.
 RIDER_SHIFT_OVERLAP_SQL = f"""
 WITH spans AS (
-  SELECT DISTINCT d.rider_id, o.order_date, o.order_id, {S.clock_seconds('o.order_time')} AS s,
-         {S.clock_seconds('o.order_time')} + {S.elapsed('o.order_time', 'd.delivery_time')} AS e
+  SELECT DISTINCT d.rider_id, o.order_date, o.order_id, (o.order_date - DATE '2000-01-01') * 86400 + {S.clock_seconds('o.order_time')} AS s,
+         (o.order_date - DATE '2000-01-01') * 86400 + {S.clock_seconds('o.order_time')} + {S.elapsed('o.order_time', 'd.delivery_time')} AS e
   FROM food_orders o JOIN deliveries d ON o.order_id = d.order_id
   WHERE {S.delivered('d.delivery_status')} AND d.rider_id IS NOT NULL
     AND {S.elapsed('o.order_time', 'd.delivery_time')} IS NOT NULL),
 hit AS (
   SELECT DISTINCT a.rider_id, a.order_date, a.order_id FROM spans a JOIN spans b
-    ON a.rider_id = b.rider_id AND a.order_date = b.order_date AND a.order_id <> b.order_id
+    ON a.rider_id = b.rider_id AND a.order_id <> b.order_id
    AND b.s < a.e AND a.s < b.e)
 SELECT p.rider_id, p.order_date, count(DISTINCT p.order_id) AS orders, count(DISTINCT h.order_id) AS overlapping_orders
 FROM spans p LEFT JOIN hit h ON p.rider_id = h.rider_id AND p.order_date = h.order_date AND p.order_id = h.order_id

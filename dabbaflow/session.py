@@ -38,11 +38,12 @@ def build_session(master: str | None = None, app_name: str = "dabbaflow", conf:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder named by spark.checkpoint.dir, read from the session.
+    """The folder for written tables and streaming state, read from the session.
 
-    Falls back to a folder given at run time with SparkContext.setCheckpointDir.
+    `dabbaflow.work.dir` can be set while a session runs; without it, the folder
+    is that of spark.checkpoint.dir or SparkContext.setCheckpointDir.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("dabbaflow.work.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:

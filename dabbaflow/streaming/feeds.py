@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from .. import schemas
+from ..sources.tables import table_path
 
 
 def landing_stream(spark: SparkSession, path: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -18,11 +19,10 @@ def landing_stream(spark: SparkSession, path: str, table: str, max_files_per_tri
 
 
 def export_stream(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream one table of an export folder, where it is stored as `<table>.parquet`."""
-    reader = spark.readStream.schema(schemas.BY_NAME[table]).option("pathGlobFilter", f"{table}.parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    """Stream one table of an export folder: `<table>.parquet`, a file or a folder of part files."""
+    path = table_path(folder, table)
+    # Spark takes a plain path for a folder; a pattern matches a single file as well.
+    return landing_stream(spark, f"{path[:-1]}[{path[-1]}]", table, max_files_per_trigger)
 
 
 def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:

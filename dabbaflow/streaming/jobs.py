@@ -68,28 +68,27 @@ def stream_curated_orders_restart(spark: SparkSession, folder: str) -> DataFrame
     return spark.read.parquet(table).select(*CURATED_ORDER_COLUMNS)
 
 
-def undelivered_from_changes(changes: DataFrame, restaurants: DataFrame) -> DataFrame:
-    """Sum the per-restaurant changes and report them per restaurant name and city."""
-    per = changes.groupBy("restaurant_id").agg(F.sum("delta").alias("n"))
+def undelivered_by_restaurant(status: DataFrame, restaurants: DataFrame) -> DataFrame:
+    """Orders that wait for a delivery row, per restaurant name and city."""
+    per = status.where("waiting").groupBy("restaurant_id").agg(F.count(F.lit(1)).alias("n"))
     named = per.join(restaurants.select("restaurant_id", "restaurant_name", "city"), "restaurant_id", "left")
     out = named.groupBy("restaurant_name", "city").agg(F.sum("n").cast("long").alias("no_of_not_delivered_orders"))
-    return (out.where(F.col("no_of_not_delivered_orders") > 0)
-            .orderBy(F.col("no_of_not_delivered_orders").desc(), "restaurant_name", "city"))
+    return out.orderBy(F.col("no_of_not_delivered_orders").desc(), "restaurant_name", "city")
 
 
 def stream_undelivered_orders(spark: SparkSession, folder: str) -> DataFrame:
     table, ckpt = _paths(spark, "stream_undelivered_orders", folder)
     status = pipelines.order_delivery_status(feeds.export_stream(spark, folder, "food_orders"),
                                              feeds.export_stream(spark, folder, "deliveries"))
-    feeds.to_upserts(status, table, ckpt, transform=pipelines.undelivered_changes).awaitTermination()
-    return undelivered_from_changes(spark.read.parquet(table), read_table(spark, folder, "restaurants"))
+    feeds.to_upserts(status, table, ckpt).awaitTermination()
+    return undelivered_by_restaurant(feeds.read_upserts(spark, table, ["order_id"]), read_table(spark, folder, "restaurants"))
 
 
 def stream_daily_orders_watermark(spark: SparkSession, folder: str) -> DataFrame:
     table, ckpt = _paths(spark, "stream_daily_orders_watermark", folder)
     df = pipelines.daily_orders_with_watermark(feeds.export_stream(spark, folder, "food_orders"))
-    feeds.to_files(df, table, ckpt).awaitTermination()
-    return spark.read.parquet(table)
+    feeds.to_upserts(df, table, ckpt).awaitTermination()
+    return feeds.read_upserts(spark, table, ["order_date"])
 
 
 # Once a feed has fully arrived, each streaming result equals a batch statement.

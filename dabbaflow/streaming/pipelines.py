@@ -58,45 +58,28 @@ def curated_orders(orders: DataFrame) -> DataFrame:
 
 
 def daily_orders_with_watermark(orders: DataFrame, allowed_delay: str = "3 days") -> DataFrame:
-    """Orders per order date, finalised once the watermark passes the day.
+    """Running orders per order date, final once the watermark passes the day.
 
-    Rows arriving more than `allowed_delay` behind the latest order date seen
-    are dropped, which bounds the state to the open days.
+    Rows arriving more than `allowed_delay` behind the latest order date of
+    earlier batches are dropped, which bounds the state to the open days.
     """
     return (orders.withColumn("order_ts", F.col("order_date").cast("timestamp"))
             .withWatermark("order_ts", allowed_delay)
-            .groupBy(F.window("order_ts", "1 day").alias("day"))
+            .groupBy("order_ts")
             .agg(F.count(F.lit(1)).alias("orders"))
-            .select(F.to_date(F.col("day.start")).alias("order_date"), "orders"))
+            .select(F.to_date("order_ts").alias("order_date"), "orders"))
 
 
 def order_delivery_status(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Per order id: its restaurant and the micro-batch times its order and first delivery arrived.
+    """Per order id: its restaurant, and whether it still waits for its first delivery row.
 
     Both feeds merge into one stream keyed by order id; a delivery may arrive
-    before its order.  `seen_at` is the micro-batch time, fixed per batch and
-    kept across restarts, so rows updated in a batch carry last_at equal to it.
+    before its order.  Only what has arrived decides, never the time at which
+    it did, so a restart under another clock changes nothing.
     """
     events = (orders.select("order_id", "restaurant_id", F.lit(True).alias("is_order"))
               .unionByName(deliveries.select("order_id", F.lit(None).cast("long").alias("restaurant_id"),
-                                             F.lit(False).alias("is_order")))
-              .withColumn("seen_at", F.current_timestamp()))
-    return events.groupBy("order_id").agg(
-        F.max("restaurant_id").alias("restaurant_id"),
-        F.min(F.when(F.col("is_order"), F.col("seen_at"))).alias("order_at"),
-        F.min(F.when(~F.col("is_order"), F.col("seen_at"))).alias("delivery_at"),
-        F.max("seen_at").alias("last_at"))
-
-
-def undelivered_changes(status_updates: DataFrame) -> DataFrame:
-    """Per restaurant, the change in orders still waiting for a delivery row, from one batch of updates.
-
-    +1 for an order arriving with no delivery seen so far; -1 when the first
-    delivery of an order that was already waiting arrives.
-    """
-    now = F.col("last_at")
-    delta = (F.when((F.col("order_at") == now) & F.col("delivery_at").isNull(), F.lit(1))
-             .when((F.col("delivery_at") == now) & (F.col("order_at") < now), F.lit(-1))
-             .otherwise(F.lit(0)))
-    return (status_updates.select("restaurant_id", delta.alias("delta")).where(F.col("delta") != 0)
-            .groupBy("restaurant_id").agg(F.sum("delta").cast("long").alias("delta")))
+                                             F.lit(False).alias("is_order"))))
+    status = events.groupBy("order_id").agg(F.max("restaurant_id").alias("restaurant_id"),
+                                            F.bool_or("is_order").alias("has_order"), F.bool_and("is_order").alias("waiting"))
+    return status.where("has_order").drop("has_order")

@@ -1,9 +1,10 @@
 """Run every report over one export folder and write each result to its own folder.
 
-A finished report leaves a `_SUCCESS` marker, and a rerun skips reports
-whose marker is present, so a stopped run resumes where it stopped.  Each
-report is written with overwrite, so a report interrupted half way is
-simply written again.
+Each run has a numbered folder.  A finished report leaves a `_SUCCESS` marker
+there, and so does a finished run.  A stopped run is resumed: it skips reports
+whose marker is present and writes the others, also one that was interrupted
+half way.  After a finished run the next one starts anew, over the tables as
+they are then.
 """
 
 from __future__ import annotations
@@ -45,32 +46,45 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 }
 
 
+def _files(spark: SparkSession, path: str):
+    """Hadoop's file system for a path, and the path."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
 def _done(spark: SparkSession, path: str) -> bool:
-    """Whether a report folder holds a finished write (its _SUCCESS marker)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    """Whether a folder holds the marker of a finished write or run."""
+    files, marker = _files(spark, path + "/_SUCCESS")
+    return bool(files.exists(marker))
+
+
+def current_run(spark: SparkSession, out: str) -> str:
+    """The folder of the last run if it was stopped, else that of a new one."""
+    files, top = _files(spark, out)
+    names = [f.getPath().getName() for f in files.listStatus(top)] if files.exists(top) else []
+    last = max((int(n[4:]) for n in names if n.startswith("run-")), default=0)
+    stopped = last and not _done(spark, f"{out}/run-{last:06}")
+    return f"{out}/run-{last if stopped else last + 1:06}"
 
 
 def run_suite(spark: SparkSession, folder: str, out: str, reports: dict | None = None) -> list[dict]:
-    """Write every report under `out/<name>`; skip reports already finished."""
-    log = []
+    """Write every report to a folder of its own under the current run; `path` in the log names it."""
+    log, run = [], current_run(spark, out)
     for name, job in (reports or REPORTS).items():
-        path = f"{out}/{name}"
-        if _done(spark, path):
-            log.append({"report": name, "status": "kept"})
-            continue
-        job(spark, folder).write.mode("overwrite").parquet(path)
-        log.append({"report": name, "status": "written"})
+        path = f"{run}/{name}"
+        kept = _done(spark, path)
+        if not kept:
+            job(spark, folder).write.mode("overwrite").parquet(path)
+        log.append({"report": name, "status": "kept" if kept else "written", "path": path})
+    files, marker = _files(spark, run + "/_SUCCESS")
+    files.create(marker).close()
     return log
 
 
 def report_suite_run(spark: SparkSession, folder: str) -> DataFrame:
     """Run the suite into the shared folder and list each report with its row count."""
-    out = work_folder(spark, "report_suite", folder)
-    log = run_suite(spark, folder, out)
-    parts = [spark.read.parquet(f"{out}/{e['report']}").agg(F.count(F.lit(1)).alias("rows"))
+    log = run_suite(spark, folder, work_folder(spark, "report_suite", folder))
+    parts = [spark.read.parquet(e["path"]).agg(F.count(F.lit(1)).alias("rows"))
              .select(F.lit(e["report"]).alias("report"), F.lit(e["status"]).alias("status"), "rows")
              for e in log]
     result = parts[0]

@@ -6,7 +6,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from conftest import data_root, make_tables, order, rows_of
+from marketplace import data_root, make_tables, order, rows_of
 from dabbaflow import jobs, schemas
 from dabbaflow.plans import quality as Q
 from dabbaflow.sources import read_source_csv, read_table, write_source_csv

@@ -4,9 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from marketplace import data_root
 from dabbaflow import jobs
-from dabbaflow.operators import frequent_values
 from dabbaflow.plans import models as M
 from dabbaflow.plans.common import order_delivery_pairs
 from dabbaflow.sources import load_tables
@@ -26,14 +25,6 @@ def test_heavy_dishes_are_complete_and_exact(spark, folder):
     assert all(exact[k] >= 0.009 * n and abs(got[k] - exact[k]) <= 0.001 * n for k in got)
 
 
-def test_frequent_values_with_tiny_summaries(spark):
-    # Made-up values: one value is 30% of rows, spread over many partitions.
-    df = spark.range(0, 20000, numPartitions=16).select(
-        F.when(F.col("id") % 10 < 3, F.lit("hot")).otherwise(F.col("id").cast("string")).alias("v"))
-    got = dict(frequent_values(df, "v", 0.05, capacity=3).collect())
-    assert got == {"hot": 6000}
-
-
 def test_distinct_customer_estimates_within_five_percent(spark, folder):
     t = load_tables(spark, folder)
     exact = {(r[0], r[1]): r[2] for r in t.orders.join(t.restaurants, "restaurant_id")

@@ -3,7 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 
-from conftest import make_tables, order
+from marketplace import make_tables, order
 from dabbaflow.plans import customers as C
 from dabbaflow.plans import restaurants as R
 
@@ -74,7 +74,7 @@ def test_city_alias_revenue_merges_spellings_and_former_names(spark):
 
 def test_shift_overlap_equals_brute_force_on_random_spans(spark):
     import random
-    from conftest import delivery
+    from marketplace import delivery
     from dabbaflow.plans import riders as V
 
     rng = random.Random(11)

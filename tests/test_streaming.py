@@ -7,13 +7,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root, rows_of
+from marketplace import data_root, rows_of
 from dabbaflow import jobs
 from dabbaflow.plans import restaurants as R
 from dabbaflow.plans.quality import CURATED_ORDER_COLUMNS, DELIVERY_COLUMNS, curate_orders
 from dabbaflow.sources import load_tables
 from dabbaflow.streaming import feeds, pipelines
-from dabbaflow.streaming.jobs import undelivered_from_changes
+from dabbaflow.streaming.jobs import undelivered_by_restaurant
 
 
 def land(folder: str, table: str, pieces: int, dest: str, first: int, last: int) -> None:
@@ -106,7 +106,7 @@ def test_undelivered_with_deliveries_arriving_first(spark, folder, work):
     run = lambda: feeds.to_upserts(pipelines.order_delivery_status(
         feeds.landing_stream(spark, f"{work}/orders", "food_orders", 1),
         feeds.landing_stream(spark, f"{work}/deliveries", "deliveries", 1)),
-        f"{work}/out", f"{work}/ck", transform=pipelines.undelivered_changes).awaitTermination()
+        f"{work}/out", f"{work}/ck").awaitTermination()
     land(folder, "deliveries", 3, f"{work}/deliveries", 0, 2)
     land(folder, "food_orders", 3, f"{work}/orders", 0, 1)
     run()
@@ -114,7 +114,7 @@ def test_undelivered_with_deliveries_arriving_first(spark, folder, work):
     run()
     land(folder, "deliveries", 3, f"{work}/deliveries", 2, 3)
     run()
-    got = undelivered_from_changes(spark.read.parquet(f"{work}/out"), t.restaurants)
+    got = undelivered_by_restaurant(feeds.read_upserts(spark, f"{work}/out", ["order_id"]), t.restaurants)
     assert rows_of(got) == rows_of(R.undelivered_orders(t.orders, t.deliveries, t.restaurants))
 
 
@@ -122,15 +122,15 @@ def test_watermark_drops_only_rows_later_than_allowed(spark, work):
     rows = [(1, 1, 1, "x", "2023-01-10", "10:00:00", "1.00"), (2, 1, 1, "x", "2023-01-20", "10:00:00", "1.00"),
             (3, 1, 1, "x", "2023-01-18", "10:00:00", "1.00"), (4, 1, 1, "x", "2023-01-02", "10:00:00", "1.00"),
             (5, 1, 1, "x", "2023-01-30", "10:00:00", "1.00")]
-    from conftest import order
+    from marketplace import order
     from dabbaflow import schemas
     os.makedirs(f"{work}/in")
     for i, r in enumerate(rows):  # made-up orders, one file per arrival
         df = spark.createDataFrame([order(r[0], day=r[4])], schemas.FOOD_ORDERS).toPandas()
         pq.write_table(__import__("pyarrow").Table.from_pandas(df, preserve_index=False), f"{work}/in/part-{i:03d}.parquet")
-    feeds.to_files(pipelines.daily_orders_with_watermark(feeds.landing_stream(spark, f"{work}/in", "food_orders", 1)),
+    feeds.to_upserts(pipelines.daily_orders_with_watermark(feeds.landing_stream(spark, f"{work}/in", "food_orders", 1)),
                    f"{work}/out", f"{work}/ck").awaitTermination()
-    got = {str(r["order_date"]): r["orders"] for r in spark.read.parquet(f"{work}/out").collect()}
+    got = {str(r["order_date"]): r["orders"] for r in feeds.read_upserts(spark, f"{work}/out", ["order_date"]).collect()}
     # 01-02 arrives after 01-20 was seen, beyond the 3-day allowance, and is dropped;
-    # 01-18 is within it; days after the final watermark stay open.
-    assert got == {"2023-01-10": 1, "2023-01-18": 1, "2023-01-20": 1}
+    # 01-18 is within it; days still open are counted as far as they have come.
+    assert got == {"2023-01-10": 1, "2023-01-18": 1, "2023-01-20": 1, "2023-01-30": 1}

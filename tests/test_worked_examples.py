@@ -5,7 +5,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from conftest import delivery, make_tables, order
+from marketplace import delivery, make_tables, order
 from dabbaflow.functions import clock_seconds, clock_text, elapsed_seconds, percent, round_div
 from dabbaflow.plans import customers as C
 from dabbaflow.plans import demand as D
