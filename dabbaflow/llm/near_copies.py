@@ -8,7 +8,7 @@ of them fill.  Most texts need only a few rounds, and the share of equal values
 of two sketches lies close around the similarity of the sets.
 
 Documents that agree in all values of a band are candidates.  At a similarity
-of 0.8 two documents miss each other in all bands once in about 200,000 pairs.
+of 0.8 two documents miss each other in all bands once in about 100,000 pairs.
 Candidates are compared on their full sets.  Equal sets count as one node, and
 within a bucket documents are first held against one pivot, then against
 another; only those still apart after that are compared pair by pair.  So a
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from .tables import with_small, written
 from .words import Words, mixed, run_hashes, slices
 
-BANDS, ROWS = 40, 6
+BANDS, ROWS = 64, 8
 
 
 def _shingles(words: Words, length: int) -> Iterator[np.ndarray]:
@@ -161,7 +161,12 @@ def near_groups(docs: DataFrame, percent: int = 80, length: int = 5, key: str =
     apart = entries.join(roots, "node", "left").withColumn("own", root)
     other = roots.select(F.col("node").alias("second_node"), F.col("root").alias("second_root"))
     apart = apart.withColumn("second_node", F.col("second.node")).join(other, "second_node", "left").where(F.col("own") != F.coalesce("second_root", "second_node"))
-    links = links.union(linked(apart.select(*against("second"))))
+    # links between groups count once, between their roots
+    ends = linked(apart.select(*against("second")))
+    for end in ("a", "b"):
+        known = roots.toDF(end, "root")
+        ends = ends.join(known, end, "left").withColumn(end, F.coalesce("root", end)).drop("root")
+    links = links.union(ends.where("a != b").distinct())
     groups = components(links)
     # what is still apart within a bucket is compared pair by pair
     placed = entries.select("bucket", "node", "n_shingles").join(groups, "node", "left").select("bucket", "node", "n_shingles", root.alias("root"))
