@@ -10,8 +10,9 @@ BLOCK = 64
 class BlockMaxIndex:
     """An inverted index whose lists know the largest weight in each block of examples.
 
-    The sum of those weights bounds every cosine in a block.  Blocks are read
-    from the highest bound down, until no other can hold a nearer example.
+    The sum of those weights bounds every cosine in a block.  The blocks with
+    the highest bounds are read first; of the others, only those are read that
+    can still hold an example as near.
     """
 
     def __init__(self, vectors: list[dict[int, int]], idf: np.ndarray):
@@ -23,9 +24,8 @@ class BlockMaxIndex:
             for term, weight in self.weights(counts):
                 lists.setdefault(term, []).append((n, weight))
         self.lists = {t: (np.array([n for n, _ in x]), np.array([w for _, w in x])) for t, x in lists.items()}
-        self.edges, self.largest = {}, {}
+        self.largest = {}
         for term, (examples, weights) in self.lists.items():
-            self.edges[term] = np.searchsorted(examples, np.arange(self.blocks + 1) * BLOCK)
             self.largest[term] = np.zeros(self.blocks)
             np.maximum.at(self.largest[term], examples // BLOCK, weights)
 
@@ -41,14 +41,21 @@ class BlockMaxIndex:
         if not query:
             return []
         bounds = sum(w * self.largest[t] for t, w in query)
-        found: list[tuple[float, int]] = []
-        for block in np.argsort(-bounds, kind="stable").tolist():
-            if bounds[block] <= 0 or len(found) == most and bounds[block] < -found[-1][0] - 1e-12:
-                break
-            cosines = np.zeros(BLOCK)
-            for term, weight in query:
-                a, b = self.edges[term][block : block + 2]
-                examples, weights = self.lists[term]
-                cosines[examples[a:b] - block * BLOCK] += weight * weights[a:b]
-            found = sorted(found + [(-cosines[n], block * BLOCK + int(n)) for n in np.flatnonzero(cosines)])[:most]
-        return [(n, -c) for c, n in found]
+        best = np.zeros(self.blocks, bool)
+        best[np.argsort(-bounds, kind="stable")[: 1 + most // BLOCK]] = True
+        cosines = self._cosines(query, best)
+        least = np.partition(cosines, -most)[-most] if most <= self.size else 0.0
+        rest = ~best & (bounds >= least - 1e-12) & (bounds > 0)
+        if rest.any():
+            cosines += self._cosines(query, rest)
+        found = np.flatnonzero(cosines)
+        return [(int(n), float(cosines[n])) for n in found[np.lexsort((found, -cosines[found]))][:most]]
+
+    def _cosines(self, query: list[tuple[int, float]], blocks: np.ndarray) -> np.ndarray:
+        """Cosines with the examples of some blocks, 0 for all others."""
+        result = np.zeros(self.size)
+        for term, weight in query:
+            examples, weights = self.lists[term]
+            read = blocks[examples // BLOCK]
+            result[examples[read]] += weight * weights[read]
+        return result

@@ -149,11 +149,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES,
     total = vectors.count()
     having = {r["term"]: r["count"] for r in vectors.select(F.explode("terms").alias("term")).groupBy("term").count().collect()}
     idf = np.array([1 + math.log((1 + total) / (1 + having.get(n, 0))) for n in range(len(terms))])
-    learnt = vectors.join(F.broadcast(distinct.select("key", "toxic")), "key").dropDuplicates(["key"]).orderBy("key").collect()  # at most `examples` rows
-    given = [dict(zip(r["terms"], r["counts"])) for r in learnt], [r["toxic"] for r in learnt], [r["key"] for r in learnt], idf
+    learnt = vectors.join(F.broadcast(distinct.select("key", "toxic")), "key").dropDuplicates(["key"]).collect()  # at most `examples` rows
+    learnt.sort(key=lambda r: (r["terms"], r["key"]))  # like examples share blocks of the index
+    votes = Votes([dict(zip(r["terms"], r["counts"])) for r in learnt], [r["toxic"] for r in learnt], [r["key"] for r in learnt], idf)
 
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        votes = Votes(*given)
         for frame in frames:
             found = [votes.score(tuple(t), tuple(c)) for t, c in zip(frame.pop("terms"), frame.pop("counts"))]
             yield frame.assign(score=[s for s, _ in found], nearest=[[{"key": k, "cosine": c, "toxic": y} for k, c, y in near] for _, near in found])
