@@ -122,6 +122,13 @@ def components(links: DataFrame) -> DataFrame:
         last = state
 
 
+def _between(links: DataFrame, roots: DataFrame) -> DataFrame:
+    """Links between groups, each once: those of their roots."""
+    for end in ("a", "b"):
+        links = links.join(roots.toDF(end, "_root"), end, "left").withColumn(end, F.coalesce("_root", end)).drop("_root")
+    return links.select("a", "b").where("a != b").distinct()
+
+
 def near_groups(docs: DataFrame, percent: int = 80, length: int = 5, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row for each row of docs: (key, n_shingles, component_id, kept).
 
@@ -163,11 +170,7 @@ def near_groups(docs: DataFrame, percent: int = 80, length: int = 5, key: str =
     apart = apart.withColumn("second_node", F.col("second.node")).join(other, "second_node", "left").where(F.col("own") != F.coalesce("second_root", "second_node"))
     # links between groups count once, between their roots
     ends = linked(apart.select(*against("second")))
-    for end in ("a", "b"):
-        known = roots.toDF(end, "root")
-        ends = ends.join(known, end, "left").withColumn(end, F.coalesce("root", end)).drop("root")
-    links = links.union(ends.where("a != b").distinct())
-    groups = components(links)
+    groups = components(links.union(_between(ends, roots)))
     # what is still apart within a bucket is compared pair by pair
     placed = entries.select("bucket", "node", "n_shingles").join(groups, "node", "left").select("bucket", "node", "n_shingles", root.alias("root"))
     mixed_buckets = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("bucket")
@@ -175,7 +178,9 @@ def near_groups(docs: DataFrame, percent: int = 80, length: int = 5, key: str =
     left, right = placed.toDF("bucket", "a", "size_a", "root_a"), placed.toDF("bucket", "b", "size_b", "root_b")
     more = linked(left.join(right, "bucket").where((F.col("root_a") < F.col("root_b")) & (F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent)))
     if not more.isEmpty():
-        groups = components(links.union(more))
+        merged = components(_between(more, groups))
+        moved = groups.join(merged.toDF("root", "top"), "root", "left").select("node", F.coalesce("top", "root").alias("root"))
+        groups = moved.union(merged)  # a root is no node of its own group
     placed = nodes.select("node", "key").join(groups, "node", "left").select("node", "key", root.alias("root"))
     least = placed.groupBy("root").agg(F.min(F.struct("key")).alias("least"))
     placed = written(placed.join(least, "root").select("node", F.col("least.key").alias("component")), "near-groups")
