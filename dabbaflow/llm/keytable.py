@@ -29,9 +29,9 @@ class KeyTable:
 
     def add(self, keys: np.ndarray) -> None:
         """Adds distinct new keys."""
-        if 3 * (self.size + len(keys)) > len(self._keys):
+        if 2 * (self.size + len(keys)) > len(self._keys):
             old, rows = self._keys, self._rows
-            self._keys = np.zeros(1 << (6 * (self.size + len(keys))).bit_length(), np.int64)
+            self._keys = np.zeros(1 << (2 * (self.size + len(keys))).bit_length(), np.int64)
             self._rows = np.full(len(self._keys), -1, np.int32)
             self._put(old[rows >= 0], rows[rows >= 0])
         self._put(keys, np.arange(self.size, self.size + len(keys), dtype=np.int32))

@@ -11,7 +11,7 @@ from .keytable import KeyTable
 from .words import Words
 
 #: Words remembered by a worker; beyond it the memory starts anew.
-MOST_WORDS = 3 << 20
+MOST_WORDS = 1 << 20
 
 
 class WordIds:
