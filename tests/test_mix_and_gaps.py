@@ -104,12 +104,13 @@ def test_shift_overlap_equals_brute_force_on_random_spans(spark):
             s, e = secs(start), secs(end)
             if s is None or e is None:
                 continue
-            spans.setdefault((rider, day), set()).add((oid, s, s + (e - s) % 86400))
+            begin = day.toordinal() * 86400 + s  # an order may still be open on the next day
+            spans.setdefault(rider, set()).add((oid, begin, begin + (e - s) % 86400, day))
     expected = {}
-    for key, rows in spans.items():
-        hit = {a for (a, sa, ea) in rows for (b, sb, eb) in rows if a != b and sb < ea and sa < eb}
-        if hit:
-            expected[key] = (len({r[0] for r in rows}), len(hit))
+    for rider, rows in spans.items():
+        hit = {(a, day) for (a, sa, ea, day) in rows for (b, sb, eb, _) in rows if a != b and sb < ea and sa < eb}
+        for day in {d for _, d in hit}:
+            expected[rider, day] = (len({r[0] for r in rows if r[3] == day}), sum(d == day for _, d in hit))
     t = make_tables(spark, orders=orders, deliveries=deliveries)
     got = {(r["rider_id"], r["order_date"]): (r["orders"], r["overlapping_orders"])
            for r in V.rider_shift_overlap(t.orders, t.deliveries).collect()}
