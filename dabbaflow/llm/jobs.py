@@ -19,7 +19,13 @@ LONGEST_SEQUENCE = 4096
 TOXIC_FROM = 0.7
 
 
+#: Texts are long: so many rows at a time go to a Python worker, to bound its memory.
+ROWS_PER_BATCH = 1000
+
+
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of the folder.  The session hands rows to Python in smaller batches from then on."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_PER_BATCH)
     return spark.read.parquet(table_path(folder, name))
 
 
