@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from functools import lru_cache
 
 import numpy as np
@@ -21,6 +22,8 @@ class WordIds:
     """
 
     def __init__(self, tokenizer_file: str):
+        # each core has a task of its own; more threads would only hold more memory
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = tokenizers.Tokenizer.from_file(tokenizer_file)
         whole, parts = (self.tokenizer.encode_batch(x, add_special_tokens=False) for x in (["It's  1,5\nm\t of Tea"], ["It's", "1,5", "m", "of", "Tea"]))
         if whole[0].ids != [i for part in parts for i in part.ids]:
