@@ -13,7 +13,9 @@ Candidates are compared on their full sets.  Equal sets count as one node, and
 within a bucket documents are first held against one pivot, then against
 another; only those still apart after that are compared pair by pair.  So a
 large group of copies costs one comparison for each member, and no link
-between groups is lost.
+between groups is lost.  Most pairs that are a little too different are told by
+their parity maps: a bit says whether an odd number of shingles falls on it, so
+two sets differ in at least as many shingles as their maps differ in bits.
 """
 
 from __future__ import annotations
@@ -22,13 +24,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .tables import with_small, written
 from .words import Words, mixed, run_hashes, slices
 
 BANDS, ROWS = 64, 8
+#: 64-bit words of a parity map.
+PARITY_WORDS = 16
 
 
 def _shingles(words: Words, length: int) -> Iterator[np.ndarray]:
@@ -52,20 +56,42 @@ def _sequence(hashes: np.ndarray) -> np.uint64:
 
 
 def sketch(shingles: np.ndarray, bins: int) -> np.ndarray:
-    """A value for each bin; sets that share most shingles share most values."""
-    values = np.full(bins, np.iinfo(np.uint64).max)
-    for turn in range(2 * bins):
-        hashes = mixed(shingles + np.uint64((turn + 1) * 0x632BE59BD9B4E019 % 2**64))
-        value = (hashes >> np.uint64(10)) | np.uint64(turn << 54)
-        if turn < bins:
-            np.minimum.at(values, ((hashes & np.uint64(0xFFFFFFFF)) * np.uint64(bins) >> np.uint64(32)).astype(np.int64), value)
-        else:
-            values[turn - bins] = min(values[turn - bins], value.min())
-        if values.max() < np.iinfo(np.uint64).max:
-            break
+    """A value for each bin; sets that share most shingles share most values.
+
+    Several rounds are made at once: a value begins with its round, so an earlier one always stays.
+    """
+    empty = np.iinfo(np.uint64).max
+    values = np.full(bins, empty)
+
+    def turned(turns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        turns = turns.astype(np.uint64)[:, None]
+        hashes = mixed(shingles + (turns + np.uint64(1)) * np.uint64(0x632BE59BD9B4E019))
+        return hashes, (hashes >> np.uint64(10)) | (turns << np.uint64(54))
+
+    at_once = 1 + 4 * bins // len(shingles)
+    for turn in range(0, bins, at_once):
+        hashes, value = turned(np.arange(turn, min(turn + at_once, bins)))
+        np.minimum.at(values, ((hashes & np.uint64(0xFFFFFFFF)) * np.uint64(bins) >> np.uint64(32)).astype(np.int64).ravel(), value.ravel())
+        if values.max() < empty:
+            return values
+    rest = np.flatnonzero(values == empty)
+    values[rest] = turned(bins + rest)[1].min(axis=1)
     return values
 
 
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """The parity map of a set, as 64-bit integers."""
+    odd = np.bincount((shingles % np.uint64(64 * PARITY_WORDS)).astype(np.int64), minlength=64 * PARITY_WORDS) % 2
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
+def _may_link(percent: int) -> Column:
+    """False for pairs whose set sizes (size_a, size_b) or parity maps (parity_a, parity_b) rule out a link."""
+    least_apart = sum(F.bit_count(F.get("parity_a", F.lit(n)).bitwiseXOR(F.get("parity_b", F.lit(n)))) for n in range(PARITY_WORDS))
+    sizes = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent
+    return sizes & (least_apart * (100 + percent) <= (F.col("size_a") + F.col("size_b")) * (100 - percent))
+
+
 def _nodes(docs: DataFrame, length: int) -> DataFrame:
     """For each row: the size of its set, a hash of the whole set, and a hash of each band."""
 
@@ -91,16 +117,18 @@ def _nodes(docs: DataFrame, length: int) -> DataFrame:
 
 
 def _sets(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
-    """The full sets of the wanted nodes (node, key): one row (node, shingles) each, or some equal ones."""
+    """The full sets of the wanted nodes (node, key): one row (node, shingles, parity) each, or some equal ones."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [s for words in slices(batch.column(1), lower=True) for s in _shingles(words, length)]
             kept = [(n, s.view(np.int64)) for n, s in zip(batch.column(0).to_pylist(), found) if len(s) and int(mixed(s).sum(dtype=np.uint64).view(np.int64)) == n]
-            yield pa.RecordBatch.from_arrays([pa.array([n for n, _ in kept], pa.int64()), pa.array([s for _, s in kept], pa.list_(pa.int64()))], ["node", "shingles"])
+            maps = [parity(s.view(np.uint64)) for _, s in kept]
+            yield pa.RecordBatch.from_arrays([pa.array([n for n, _ in kept], pa.int64()), pa.array([s for _, s in kept], pa.list_(pa.int64())), pa.array(maps, pa.list_(pa.int64()))],
+                                             ["node", "shingles", "parity"])
 
     joined = docs.join(wanted, docs["key"].eqNullSafe(wanted["key"])).select("node", "text")
-    return written(joined.mapInArrow(read, "node long, shingles array<long>"), "near-sets")
+    return written(joined.mapInArrow(read, "node long, shingles array<long>, parity array<long>"), "near-sets")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -153,7 +181,8 @@ def near_groups(docs: DataFrame, percent: int = 80, length: int = 5, key: str =
         """Of pairs (a, b) with set sizes (size_a, size_b), those that are alike enough."""
         close = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent
         pairs = pairs.where((F.col("a") != F.col("b")) & close).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
+        both = pairs.join(sets.toDF("a", "set_a", "parity_a"), "a").join(sets.toDF("b", "set_b", "parity_b"), "b")
+        both = both.withColumns({"size_a": F.size("set_a"), "size_b": F.size("set_b")}).where(_may_link(percent))
         shared = F.size(F.array_intersect("set_a", "set_b"))
         return written(both.where(shared * 100 >= (F.size("set_a") + F.size("set_b") - shared) * percent).select("a", "b"), "near-links")
 
@@ -174,9 +203,13 @@ def near_groups(docs: DataFrame, percent: int = 80, length: int = 5, key: str =
     # what is still apart within a bucket is compared pair by pair
     placed = entries.select("bucket", "node", "n_shingles").join(groups, "node", "left").select("bucket", "node", "n_shingles", root.alias("root"))
     mixed_buckets = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("bucket")
-    placed = written(placed.join(mixed_buckets, "bucket"), "near-apart")
-    left, right = placed.toDF("bucket", "a", "size_a", "root_a"), placed.toDF("bucket", "b", "size_b", "root_b")
-    more = linked(left.join(right, "bucket").where((F.col("root_a") < F.col("root_b")) & (F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent)))
+    shared = placed.join(mixed_buckets, "bucket").groupBy("node", "n_shingles", "root").agg(F.collect_set("bucket").alias("buckets"))  # BANDS at most
+    shared = shared.join(sets.select("node", "parity").dropDuplicates(["node"]), "node")
+    placed = written(shared.select(F.explode("buckets").alias("bucket"), "*"), "near-apart")
+    left, right = (placed.toDF("bucket", end, *(f"{name}_{end}" for name in ("size", "root", "buckets", "parity"))) for end in "ab")
+    # a pair that shares several buckets is made in the least of them only
+    once = F.array_min(F.array_intersect("buckets_a", "buckets_b")) == F.col("bucket")
+    more = linked(left.join(right, "bucket").where((F.col("root_a") < F.col("root_b")) & _may_link(percent) & once))
     if not more.isEmpty():
         merged = components(_between(more, groups))
         moved = groups.join(merged.toDF("root", "top"), "root", "left").select("node", F.coalesce("top", "root").alias("root"))
