@@ -15,6 +15,8 @@ from .plans import customers as C
 from .plans import demand as D
 from .plans import facts as X
 from .plans import models as M
+from .plans import operations as O
+from .plans import outlook as L
 from .plans import quality as Q
 from .plans import restaurants as R
 from .plans import riders as V
@@ -319,6 +321,43 @@ def rider_shift_overlap(spark: SparkSession, folder: str) -> DataFrame:
     return V.rider_shift_overlap(t.orders, t.deliveries)
 
 
+def rider_idle_time(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return O.rider_idle_time(t.orders, t.deliveries)
+
+
+def city_peak_open_orders(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return O.city_peak_open_orders(t.orders, t.deliveries, t.restaurants)
+
+
+def orders_outside_hours(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return O.orders_outside_hours(t.orders, t.restaurants)
+
+
+def dish_pair_affinity(spark: SparkSession, folder: str) -> DataFrame:
+    return O.dish_pair_affinity(load_tables(spark, folder).orders)
+
+
+def city_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return L.city_demand_forecast(t.orders, t.restaurants)
+
+
+def restaurant_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return L.restaurant_recommendations(t.orders, t.restaurants)
+
+
+def order_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Settle every order's attempts, write the outcomes as a table, and read it back."""
+    out = work_folder(spark, "order_outcomes", folder) + "/table"
+    t = load_tables(spark, folder)
+    O.order_outcomes(t.orders, t.deliveries).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
 def order_delivery_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Build the wide fact table, write it partitioned by order month, and read it back."""
     out = work_folder(spark, "order_delivery_facts", folder) + "/table"
