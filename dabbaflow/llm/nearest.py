@@ -31,7 +31,7 @@ class BlockMaxIndex:
 
     def weights(self, counts: dict[int, int]) -> list[tuple[int, float]]:
         """A vector of length 1, as pairs of term and weight."""
-        raw = {t: (1 + np.log(c)) * self.idf[t] for t, c in counts.items()}
+        raw = {t: c * self.idf[t] for t, c in counts.items()}
         norm = np.sqrt(sum(w * w for w in raw.values()))
         return [(t, w / norm) for t, w in sorted(raw.items())]
 

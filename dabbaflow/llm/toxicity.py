@@ -1,8 +1,9 @@
 """Toxicity of texts, by the labelled examples that are nearest to them.
 
 Terms are beginnings of words, 4 to 8 letters in lower case.  Those that mark
-toxic examples beyond chance are kept, so long texts are not drowned in common
-words.  Their inverse document frequencies are counted over all documents.  The
+toxic examples beyond chance are kept.  All other words share one term: how
+dense the telling ones are then counts, as clean texts hold some by chance and
+long ones many.  Inverse document frequencies are counted over all documents.  The
 score is a vote of the nearest examples, weighted by cosine, and calibrated on
 the examples themselves, each left out in turn.
 """
@@ -26,6 +27,8 @@ from .tables import written
 #: Examples learnt from at most, terms kept at most, and neighbours that vote.
 EXAMPLES, TERMS, NEIGHBOURS = 12_000, 2_000, 15
 SHORTEST, LONGEST = 4, 8
+#: So many words count once for the term that other words share; a telling word in a hundred weighs about as much as they do.
+OTHERS = 10
 _LETTERS = re.compile(r"[^\W\d_]+")
 
 
@@ -60,7 +63,10 @@ def telling_terms(examples: DataFrame) -> list[str]:
 
 
 def _vectors(docs: DataFrame, terms: list[str]) -> DataFrame:
-    """docs (key, text) as (key, terms, counts): how often each kept term begins a word."""
+    """docs (key, text) as (key, terms, counts): how often each kept term begins a word.
+
+    Texts with any of them also have the term len(terms), for words of every kind.
+    """
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         finder = ahocorasick.Automaton()
@@ -75,6 +81,8 @@ def _vectors(docs: DataFrame, terms: list[str]) -> DataFrame:
                     before = end - length
                     if before < 0 or not text[before].isalpha():
                         counts[n] += 1
+                if counts:
+                    counts[len(terms)] = 1 + len(text.split()) // OTHERS
                 found.append(counts)
             yield frame.assign(terms=[sorted(c) for c in found], counts=[[c[n] for n in sorted(c)] for c in found])
 
@@ -148,7 +156,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES,
     vectors = _vectors(docs, terms)
     total = vectors.count()
     having = {r["term"]: r["count"] for r in vectors.select(F.explode("terms").alias("term")).groupBy("term").count().collect()}
-    idf = np.array([1 + math.log((1 + total) / (1 + having.get(n, 0))) for n in range(len(terms))])
+    idf = np.array([1 + math.log((1 + total) / (1 + having.get(n, 0))) for n in range(len(terms) + 1)])
     learnt = vectors.join(F.broadcast(distinct.select("key", "toxic")), "key").dropDuplicates(["key"]).collect()  # at most `examples` rows
     learnt.sort(key=lambda r: (r["terms"], r["key"]))  # like examples share blocks of the index
     votes = Votes([dict(zip(r["terms"], r["counts"])) for r in learnt], [r["toxic"] for r in learnt], [r["key"] for r in learnt], idf)

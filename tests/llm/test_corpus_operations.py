@@ -185,6 +185,15 @@ def test_toxicity_finds_held_out_texts(spark, docs, none):
     assert toxicity.score_toxicity(none, labels).count() == 0
 
 
+def test_toxicity_follows_how_dense_telling_words_are(spark):
+    # made-up texts: toxic ones are short and full of a made-up insult, some long clean ones hold it as often
+    filler = "concat_ws(' ', transform(sequence(1, if(id % 5 = 0, 60, 900)), x -> concat('word', hash(id, x) % 500)))"
+    rows = spark.range(600).selectExpr("id AS doc_id", f"concat({filler}, if(id % 5 = 0 OR id % 4 = 1, ' grumblefink grumblefink grumblefink', '')) AS text")
+    labels = spark.range(400).selectExpr("id AS doc_id", "int(id % 5 = 0) AS toxic")
+    scores = {r["doc_id"]: r["score"] for r in toxicity.score_toxicity(rows, labels).collect()}
+    assert all((scores[n] >= 0.7) == (n % 5 == 0) for n in range(600))
+
+
 def test_main_text_leaves_page_furniture_out(spark):
     prose = "Many words of prose stand here, more than any menu has. " * 4
     page = (f"<html><head><title>t</title><script>var a='<p>'</script></head><body><div class='site-header'><a href=/>Home</a></div><nav><ul><li><a>x</a></ul></nav>"
