@@ -6,7 +6,9 @@ largest sum of densities is the body of the article.  The least density on the
 way from there up to the page's body is the threshold for its neighbours: what
 stands beside it and is at least as dense belongs to the article too.
 Elements that never hold an article's text (menus, forms, adverts, comments and
-so on) are left out before anything is measured.
+so on) are left out before anything is measured.  Names such as "discussion" or
+"header" are page furniture beside an article but may be topics or titles inside
+it, so there they remove nothing but lists of links.
 """
 
 from __future__ import annotations
@@ -24,10 +26,15 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark math q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 LEFT_OUT = set("head title nav footer aside form button select dialog menu noscript iframe object svg canvas audio video template textarea".split())
 RAW = "script|style|noscript|template|textarea|iframe|title"
-#: Words in class, id or role that mark such parts of a page.
-MARKS = set(("ad ads advert adverts advertisement advertising adsense alert banner breadcrumb breadcrumbs byline comment comments complementary consent contentinfo cookie cookies "
-             "disclaimer discussion disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice notification pager pagination popup promo promotion "
-             "recommended related replies reply respond search share sharing sidebar signup skip social sponsor sponsored subscribe subscription tags toc toolbar widget").split())
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: Words in class, id or role of readers' comments, and of other parts that are no article's text wherever they stand.
+COMMENTS = set("comment commentlist comments disqus replies respond".split())
+CLEAR = set("ad ads advert adverts advertisement advertising adsense breadcrumb breadcrumbs complementary contentinfo navbar promo share sharing sidebar sponsor sponsored".split())
+#: Words of parts that belong to the page around an article, but that can name a part of its text too.
+DOUBTFUL = set(("alert banner byline consent cookie cookies disclaimer discussion footer gdpr header masthead menu modal nav navigation newsletter notice notification pager pagination popup "
+                "promotion recommended related reply search signup skip social subscribe subscription tags toc toolbar widget").split())
+#: Names that tell a state or a topic of what they stand on, such as has-sidebar, comments-open or tag-ads.
+_STATE = re.compile(r"(?:has|no|with|without|category|tag)[-_].*|.*[-_](?:open|closed|enabled|disabled|on|off)")
 #: An open element that ends when one of the others begins beside it.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "tbody", "tfoot"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(" + RAW + r")\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
@@ -35,10 +42,10 @@ _MARK = re.compile(r"\b(class|id|role|hidden|aria-hidden|style)\b(?:\s*=\s*(?:\"
 
 
 class Element:
-    __slots__ = ("tag", "parent", "parts", "marked", "chars", "linked", "tags", "links", "density", "total")
+    __slots__ = ("tag", "parent", "parts", "marked", "extent", "chars", "linked", "tags", "links", "density", "total")
 
-    def __init__(self, tag: str, parent: Element | None, marked: bool = False):
-        self.tag, self.parent, self.parts, self.marked = tag, parent, [], marked
+    def __init__(self, tag: str, parent: Element | None, marked: str = "", extent: str = ""):
+        self.tag, self.parent, self.parts, self.marked, self.extent = tag, parent, [], marked, extent
         self.chars = self.linked = self.links = 0
         self.tags, self.density, self.total = 1, 0.0, 0.0
 
@@ -46,15 +53,37 @@ class Element:
         return [p for p in self.parts if isinstance(p, Element)]
 
 
-def _is_marked(tag: str, attributes: str) -> bool:
-    """Whether its attributes say that an element is no part of an article, or hidden."""
+def _read_attributes(tag: str, attributes: str) -> tuple[str, str]:
+    """What an element's attributes say that it is, and "article" or "main" if it is one.
+
+    The first is "hidden", "comments", "clear", "doubtful", "section" (a section
+    whose id alone has such a word), "comment section" (likewise, of comments) or "".
+    """
+    extent, names = tag if tag in ("article", "main") else "", {"class": [], "role": [], "id": []}
     for name, *values in _MARK.findall(attributes) if attributes.strip() else ():
         value, name = "".join(values).lower(), name.lower()
         if name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and re.search(r"display\s*:\s*none", value):
-            return True
-        if name in ("class", "id", "role") and tag not in ("html", "body", "main", "article") and MARKS & set(re.split(r"[^a-z0-9]+", value)):
-            return True
-    return False
+            return "hidden", extent
+        if name in names:
+            names[name] += [x for x in value.split() if not _STATE.fullmatch(x)]
+    extent = extent or next((x for x in names["role"] if x in ("article", "main")), "")
+    if tag in ("html", "body", "main") or not any(names.values()):
+        return "", extent
+    if tag == "article":
+        return "comments" if any(re.match("comments?(?![a-z])", x) for x in names["class"]) else "", extent
+    words = lambda *kinds: {w for k in kinds for x in names[k] for w in re.split(r"[^a-z0-9]+", x)}
+    section = tag == "section" or "section" in names["class"]
+    found = words("class", "role") if section or tag in HEADINGS else words("class", "role", "id")
+    if found & COMMENTS:
+        return "comments", extent
+    if found & CLEAR:
+        return "clear", extent
+    if tag in HEADINGS:
+        return "", extent
+    if found & DOUBTFUL:
+        return "doubtful", extent
+    by_id = words("id") if section else set()
+    return "comment section" if by_id & COMMENTS else "section" if by_id & (CLEAR | DOUBTFUL) else "", extent
 
 
 def parse(page: str) -> Element:
@@ -85,7 +114,7 @@ def parse(page: str) -> Element:
                 open_ = at.parent
             if tag == "body" and open_.tag == "head":
                 open_ = open_.parent
-            child = Element(tag, open_, _is_marked(tag, found[4]))
+            child = Element(tag, open_, *_read_attributes(tag, found[4]))
             open_.parts.append(child)
             if not found[4].endswith("/") or tag not in ("svg", "path"):
                 open_ = child
@@ -121,16 +150,85 @@ def _measure(root: Element) -> None:
         e.total = sum(c.density for c in e.children()) or e.density
 
 
-def _prune(root: Element) -> None:
-    """Takes out what never belongs to an article."""
+def _above(element: Element) -> list[Element]:
+    """An element and all that enclose it."""
+    path = [element]
+    while path[-1].parent:
+        path.append(path[-1].parent)
+    return path
+
+
+def _lists_links(element: Element) -> bool:
+    """Whether most of its text is links, those in headings aside."""
+    titles = sum(e.linked for e in _in_order(element) if e.tag in HEADINGS)
+    return element.linked - titles > element.chars / 2
+
+
+def _prune(root: Element) -> dict[Element, list[Element | str]]:
+    """Takes out what never belongs to an article, and what does not outside of one.
+
+    Returns the parts of elements that lost some of the latter, with these.
+    """
     _measure(root)
     half = root.chars / 2
-    for e in _in_order(root):
-        inside = e
-        while inside and inside.tag not in ("article", "main"):
-            inside = inside.parent
-        # a class name alone does not remove most of the page
-        e.parts = [p for p in e.parts if isinstance(p, str) or not (p.tag in LEFT_OUT or p.tag == "header" and not inside or p.marked and p.chars <= half)]
+    elements = _in_order(root)
+    landmarks = [e for e in elements if e.extent or e.tag in ("h1", "h2")]
+    # a main element that has an article in it also has what stands beside the article
+    wide = {x for e in landmarks if e.extent == "article" for x in _above(e)[1:] if x.extent == "main"}
+
+    def wraps(e: Element) -> bool:
+        """Whether it is a part of the page's frame with the article in it, whatever its name says."""
+        if e.chars <= half:
+            return False
+        if e.marked.startswith("comment"):
+            return bool(landmarks) and e in _above(landmarks[0])
+        return any(e in _above(x) for x in landmarks) or not any(x.extent and x not in _above(e) for x in landmarks)
+
+    inside, text, code, doubted = set(), set(), set(), {}
+    for e in elements:
+        if e.tag in ("article", "main") or e.parent in inside:
+            inside.add(e)
+        if e.extent and e not in wide or e.parent in text:
+            text.add(e)
+        if e.tag in ("pre", "code") or e.parent in code:
+            code.add(e)
+        kept, sure = [], []
+        for p in e.parts:
+            mark = "" if isinstance(p, str) or e in code and p.marked != "hidden" else p.marked
+            if not isinstance(p, str) and (p.tag in LEFT_OUT or p.tag == "header" and e not in inside):
+                continue
+            if mark == "hidden" and p.chars <= half or mark in ("comments", "clear") and not wraps(p):
+                continue
+            if mark == "doubtful" and p.chars <= half and _lists_links(p):
+                continue
+            kept.append(p)
+            if mark not in ("doubtful", "section", "comment section") or e in text or wraps(p):
+                sure.append(p)
+        e.parts = sure
+        if len(sure) < len(kept):
+            doubted[e] = kept
+    return doubted
+
+
+def _restore(best: Element, body: Element, doubted: dict[Element, list[Element | str]]) -> set[Element]:
+    """Puts back what lies inside the densest element, and the block with its title beside it, which is returned."""
+    if best is body:
+        return set()
+    below = [best]
+    for e in below:
+        e.parts = doubted.get(e, e.parts)
+        below += e.children()
+    # a later heading is that of a section, no title
+    titled = any(e.tag == "h1" for e in below) or next((e.tag for e in best.children() if e.chars), "") in HEADINGS
+    for e in _above(best)[1:]:
+        if titled or e is body:
+            break
+        titles = {p for p in doubted.get(e, ()) if not isinstance(p, str) and p not in e.parts and any(x.tag in ("h1", "h2") for x in _in_order(p))}
+        if titles:
+            e.parts = [p for p in doubted[e] if p in e.parts or p in titles]
+            return titles
+        titled = any(x.tag in ("h1", "h2") for x in _in_order(e))
+    return set()
 
 
 def _text(element: Element) -> str:
@@ -150,7 +248,7 @@ def _text(element: Element) -> str:
 def main_text(page: str | None) -> str:
     """The article of a page; empty if it has no text."""
     root = parse(page or "")
-    _prune(root)
+    doubted = _prune(root)
     root = next((e for e in _in_order(root) if e.tag == "body"), root)
     _measure(root)
     if not root.chars:
@@ -160,11 +258,12 @@ def main_text(page: str | None) -> str:
     while path[-1] is not root:
         path.append(path[-1].parent)
     threshold = min(e.density for e in path)
+    titles = _restore(best, root, doubted)
     # an article element that encloses the best one is the page's own word for its extent
     top = next((e for e in path[::-1] if e.tag in ("article", "main")), best)
     if top is best or top.tag == "main":
         for e in path[path.index(best) + 1 :]:
-            kept = [p for p in e.parts if not isinstance(p, str) and (p in path or p.density >= threshold and p.chars > p.linked * 2 or re.fullmatch("h[1-6]|header|hgroup", p.tag))]
+            kept = [p for p in e.parts if not isinstance(p, str) and (p in path or p in titles or p.density >= threshold and p.chars > p.linked * 2 or re.fullmatch("h[1-6]|header|hgroup", p.tag))]
             e.parts = kept
         top = path[-1]
     return _text(top)

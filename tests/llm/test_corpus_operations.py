@@ -203,6 +203,22 @@ def test_main_text_leaves_page_furniture_out(spark):
     assert got == Counter([(1, f"Café talk {prose}{prose}last"), (2, ""), (3, ""), (4, "only text & more"), (4, "")])
 
 
+def test_main_text_keeps_sections_and_titles_named_like_page_furniture():
+    prose = "Many words of prose stand here, more than any menu has. " * 4
+    body = f"<p>{prose}</p><h2 id='related-work'>Related work</h2><p>{prose}</p><h2 id='search'>Search</h2><section id='discussion'><p>{prose}</p></section><div class='ad'>Buy</div>"
+    want = f"Title {prose}Related work {prose}Search {prose}".strip()
+    side = "<div class='sidebar'><p>Other news of the day.</p></div>"
+    assert main_text.main_text(f"<body><article><div class='entry-header'><h1>Title</h1></div>{body}</article>{side}") == want
+    assert main_text.main_text(f"<body><div class='post'><div class='entry-header'><h1><a href='/'>Title</a></h1></div><div class='text'>{body}</div></div>{side}") == want
+
+
+@pytest.mark.parametrize("page", ["<article>{}</article>{}", "<article>{}{}</article>", "<div class='post comments-open'>{}</div>{}", "<div class='page sidebar-left'><div>{}</div>{}</div>"])
+def test_main_text_leaves_comments_out_however_long(page):
+    # made-up comments of readers
+    comments = "<section class='comments'>" + "<p>A reader says more than the article does, and at great length.</p>" * 20 + "</section>"
+    assert main_text.main_text("<body>" + page.format("<h1>Title</h1><p>A short article of one plain sentence.</p>", comments)) == "Title A short article of one plain sentence."
+
+
 def test_fingerprints_follow_the_text(docs, none):
     got = spot_signatures.compare_edited(docs).toPandas()
     assert len(got) == len(DOCS) and got["near_edited"].between(0, 1).all() and got["near_next"].between(0, 1).all()
