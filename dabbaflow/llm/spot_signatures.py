@@ -2,8 +2,10 @@
 
 At each anchor, a very common word, a chain starts: the anchor and the next
 two content words.  Articles hold many anchors, while menus and lists hold few, so
-the set of chains follows the prose.  Two fingerprints are as alike as their
-sets (Jaccard).  Only built-in expressions are used.
+the set of chains follows the prose.  One content word in four, picked by its
+hash, starts a chain too, with the next one: so texts of any language, and parts
+without an anchor, are in the fingerprint as well.  Two fingerprints are as alike
+as their sets (Jaccard).  Only built-in expressions are used.
 """
 
 from __future__ import annotations
@@ -15,8 +17,17 @@ from pyspark.sql import functions as F
 
 from .tables import key_cells, with_small, written
 
-#: Very common words of English, German, French and Spanish.
-ANCHORS = ("the", "a", "is", "was", "of", "der", "die", "das", "ist", "le", "la", "les", "est", "el", "los", "es", "un")
+#: Very common words of English, German, French, Spanish, Italian, Portuguese and Dutch.
+ANCHORS = tuple(dict.fromkeys((
+    "the a an and of to in is was are were be it that this for on with as at by from or not "
+    "der die das den dem des ein eine einen und ist war sind von zu im mit auf für nicht es sich "
+    "le la les un une et est était sont de du au aux dans que qui pour sur pas ne "
+    "el los las una y es era son del en por con para se no lo "
+    "il gli di che è per non sono della o os um uma e do da em não het een van dat niet op te").split()))
+#: One content word in so many starts a chain.
+PICKED = 4
+#: Letters of scripts that put no spaces between words; each stands for a word.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 CELL_BYTES = 16 << 20
 
 
@@ -30,14 +41,15 @@ def content_words(text: Column, anchors: tuple[str, ...] = ANCHORS) -> Column:
 
     The start of a text counts as an anchor, so every text with a word has a chain.
     """
-    words = F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}\p{N}]+", " ")
+    words = F.regexp_replace(F.lower(text), rf"({UNSPACED})[^\p{{L}}\p{{M}}\p{{N}}]*|[^\p{{L}}\p{{M}}\p{{N}}]+", "$1 ")
     joined = F.regexp_replace(F.concat(F.lit(" "), F.trim(words)), f"(?<= )({'|'.join(anchors)}) ", "$1_")
     return F.split(F.concat(F.lit("^_"), F.ltrim(joined)), " ")
 
 
 def signatures(words: Column) -> Column:
     """The sorted distinct chains of a column of content words, as 32-bit hashes."""
-    chain = lambda word, after: F.when(F.contains(word, F.lit("_")), F.hash(F.substring_index(word, "_", -2), F.substring_index(after, "_", -1)))
+    starts = lambda word: F.contains(word, F.lit("_")) | (F.pmod(F.hash(word), F.lit(PICKED)) == 0)
+    chain = lambda word, after: F.when(starts(word), F.hash(F.substring_index(word, "_", -2), F.substring_index(after, "_", -1)))
     return F.sort_array(F.array_distinct(F.array_compact(F.zip_with(words, F.slice(words, F.lit(2), F.greatest(F.size(words), F.lit(1))), chain))))
 
 

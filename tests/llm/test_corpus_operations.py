@@ -230,6 +230,17 @@ def test_fingerprints_follow_the_text(docs, none):
     assert spot_signatures.compare_edited(none).count() == 0
 
 
+def test_fingerprints_cover_texts_without_common_words(spark):
+    # made-up texts that begin alike: of a language without listed words, and of one without spaces
+    start, rest = "kissa istuu", [" ".join(f"sana{n * k}" for n in range(1, 60)) for k in (1, 101)]
+    signs = ["".join(chr(0x4E00 + n * k) for n in range(1, 60)) for k in (1, 101)]
+    rows = [(1, f"{start} {rest[0]}"), (2, f"{start} {rest[1]}"), (3, f"{start} {rest[0]} loppu"), (4, f"日本{signs[0]}"), (5, f"日本{signs[1]}"), (6, f"日本{signs[0]}。")]
+    spots = {r["doc_id"]: set(r["spots"]) for r in spot_signatures.with_spots(spark.createDataFrame(rows, "doc_id long, text string"), "text", "spots").collect()}
+    assert all(len(s) > 5 for s in spots.values())
+    assert len(spots[1] & spots[2]) <= 1 and len(spots[4] & spots[5]) <= 1
+    assert len(spots[1] & spots[3]) >= len(spots[1]) - 1 and spots[4] == spots[6]
+
+
 def test_near_pairs_of_fingerprints(spark):
     base = " ".join(f"the word{n} of item{n}" for n in range(50))
     rows = spark.createDataFrame([(1, base), (2, base + " the last"), (3, "the other is a text"), (4, base), (5, None)], "doc_id long, text string")
