@@ -13,10 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import table_path
-from . import exact_copies, main_text, mixing, near_copies, packing, repeats, sharding, spot_signatures, token_counts, toxicity
+from . import (exact_copies, main_text, manifest, mixing, near_copies, packing, repeats, sharding, spot_signatures, token_alignment, token_counts, toxicity,
+               url_templates)
+from .tables import written
 
 LONGEST_SEQUENCE = 4096
 TOXIC_FROM = 0.7
+#: Sites, and parts of them, that are decided by hand.
+URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
 
 
 #: Texts are long: so many rows at a time go to a Python worker, to bound its memory.
@@ -94,3 +98,30 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def document_packing(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of 4096 tokens."""
     return packing.pack(read(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), LONGEST_SEQUENCE)
+
+
+def document_token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in all documents, and how usual their links are."""
+    files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    groups = F.regexp_replace("groups", ";$", "")
+    aligned = token_alignment.align(read(spark, folder, "documents"), *files).withColumn("groups_sha256", F.when(groups == "", "").otherwise(F.sha2(groups, 256)))
+    counted = token_alignment.with_link_counts(written(aligned.drop("groups"), "alignments"))
+    return counted.select(F.col("key").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Proofs for all documents, tried on a copy in which one document in three was changed to lower case."""
+    docs = read(spark, folder, "documents")
+    digest = lambda text: manifest.row_digest(*[F.col(c) for c in ("doc_id", "source", "lang", "n_chars")], text)
+    lower = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    leaves = docs.select("doc_id", "lang", digest(F.col("text")).alias("leaf"), digest(F.when(changed, lower).otherwise(F.col("text"))).alias("found"))
+    proved = manifest.with_proofs(leaves, "lang", ["doc_id"])
+    proved = proved.select("doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("proof")).alias("proof_sha256"), manifest.folded(F.col("found"), F.col("proof")).alias("folded_root"))
+    return proved.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which web pages to keep by their address; pages made from low-quality documents are the bad examples."""
+    labels = read(spark, folder, "labels").where("quality IS NOT NULL").select(F.col("doc_id").alias("page_id"), (1 - F.col("quality")).alias("bad"))
+    return url_templates.judge_urls(read(spark, folder, "pages"), labels, URL_RULES)
