@@ -18,6 +18,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -41,9 +42,11 @@ FAN_IN = 16
 COMMON_PAIRS = 1 << 17
 #: Bits of a token id in a pair of ids.
 BITS = 20
+#: Words that a worker remembers with their groups; beyond it the memory starts anew.
+MOST_WORDS = 1 << 19
 
-#: Spaces before which no token of either kind reaches across.
-_WORD_START = re.compile(rb"(?<=[!-~]) (?=[!-~])")
+#: No token of either kind reaches across the place before such a space.
+WORD_START = re.compile("(?<=[!-~])(?= [!-~])")
 
 
 @dataclass
@@ -99,17 +102,70 @@ class Aligner:
         self.names = np.array([f"{n}{end}" for end in ",|;" for n in range(max(len(pieces), len(self.bytes_a)))], object).reshape(3, -1)
         if self.names.shape[1] > 1 << BITS:
             raise ValueError(f"token ids of more than {BITS} bits")
-
-    def encode(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]], list[bool]]:
-        """Ids of texts that begin with a space; none for a text whose bytes the tokens do not spell."""
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.written: list[str] = []
+        # for each word: tokens of A and B, groups, and whether the tokens spell it; its links lie in a row
+        self.sizes, self.spelled = np.zeros((3, 0), np.int64), np.zeros(0, bool)
+        self.links, self.first = np.zeros(0, np.int64), np.zeros(1, np.int64)
+
+    def _learn(self, words: list[str]) -> None:
+        """Aligns new words: those that begin and end as word starts need are read as one text, which takes less time."""
+        plain = [w for w in words if "!" <= w[1:2] <= "~" and "!" <= w[-1] <= "~"]
+        (a, *_), (b, *_), (exact, *_) = self.encode(["".join(plain)])
+        ends = np.cumsum([len(w.encode()) for w in plain], dtype=int)
+        counts = [np.diff(np.searchsorted(np.cumsum(size[ids]), ends, "right"), prepend=0) for ids, size in ((a, self.size_a), (b, self.size_b)) if exact and plain]
+        self._keep(plain if counts else [], a, b, *(counts or [[], []]), np.ones(len(plain) if counts else 0, bool))
+        others = [w for w in words if w not in self.known]
+        a, b, exact = self.encode(others)
+        self._keep(others, *(list(chain.from_iterable(ids)) for ids in (a, b)), *([len(own) for own in ids] for ids in (a, b)), exact)
+
+    def _keep(self, words: list[str], a: list[int], b: list[int], n_a: list[int], n_b: list[int], exact: np.ndarray) -> None:
+        if words:
+            sizes, written, links, n_links = self._aligned(a, b, n_a, n_b)
+            self.known.update(zip(words, range(len(self.written), len(self.written) + len(words))))
+            self.written += written
+            self.sizes, self.spelled = np.concatenate([self.sizes, sizes], axis=1), np.concatenate([self.spelled, exact])
+            self.links, self.first = np.concatenate([self.links, links]), np.concatenate([self.first, self.first[-1] + np.cumsum(n_links)])
+
+    def read(self, texts: list[str]) -> list[tuple]:
+        """What `align` gives for whole texts; groups never reach across a word start, so each word is aligned once."""
+        if len(self.written) > MOST_WORDS:
+            self._forget()
+        words = [WORD_START.split(" " + text) if text else [] for text in texts]
+        n_words = [len(own) for own in words]
+        flat = [word for own in words for word in own]
+        new = list(dict.fromkeys(word for word in flat if word not in self.known))
+        if new:
+            self._learn(new)
+        codes = np.fromiter(map(self.known.__getitem__, flat), np.int64, len(flat))
+        text_of, edges = np.repeat(np.arange(len(texts)), n_words), np.concatenate([[0], np.cumsum(n_words, dtype=np.int64)])
+        good = np.bincount(text_of[~self.spelled[codes]], minlength=len(texts)) == 0
+        totals = np.concatenate([np.zeros((3, 1), np.int64), np.cumsum(self.sizes[:, codes], axis=1)], axis=1)
+        totals = (totals[:, edges[1:]] - totals[:, edges[:-1]]) * good
+        counts = (self.first[codes + 1] - self.first[codes]) * good[text_of]
+        ends = np.cumsum(counts)
+        links = self.links[np.repeat(self.first[codes] - ends + counts, counts) + np.arange(counts.sum())]
+        groups, edges = list(map(self.written.__getitem__, codes.tolist())), edges.tolist()
+        groups = ["".join(groups[edges[n] : edges[n + 1]]) if good[n] else "" for n in range(len(texts))]
+        return [(*own, written, *pairs) for own, written, pairs in zip(totals.T.tolist(), groups, _counted(links, np.repeat(text_of, counts), len(texts)))]
+
+    def encode(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]], np.ndarray]:
+        """Ids of texts that begin with a space, and whether they spell the text; if not, it has no ids."""
         a = [e.ids for e in self.a.encode_batch_fast(texts, add_special_tokens=False)]
         b = self.b.encode([t[1:] for t in texts], num_threads=1)
-        exact = []
-        for n, text in enumerate(texts):
-            data = text.encode()
-            exact.append(b"".join(map(self.bytes_a.__getitem__, a[n])) == data == b"".join(map(self.bytes_b.__getitem__, b[n])))
-            if not exact[-1]:
-                a[n], b[n] = [], []
+        data = [t.encode() for t in texts]
+        exact = np.ones(len(texts), bool)
+        for ids, table, sizes in ((a, self.bytes_a, self.size_a), (b, self.bytes_b, self.size_b)):
+            flat = list(chain.from_iterable(ids))
+            ends = np.concatenate([[0], np.cumsum(sizes[flat])]) if flat else np.zeros(1, int)
+            same = np.array_equal(ends[np.cumsum([len(own) for own in ids], dtype=int)], np.cumsum([len(x) for x in data]))
+            if not same or b"".join(map(table.__getitem__, flat)) != b"".join(data):
+                exact &= [b"".join(map(table.__getitem__, own)) == x for own, x in zip(ids, data)]
+        for n in np.flatnonzero(~exact).tolist():
+            a[n], b[n] = [], []
         return a, b, exact
 
     def _ends(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -119,31 +175,29 @@ class Aligner:
         marks_a[ends_a], marks_b[ends_b] = True, True
         return ends_a, ends_b, marks_a, marks_b
 
-    def _named(self, a: np.ndarray, b: np.ndarray, last_a: np.ndarray, last_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The written tokens of groups in order, and the group of each; last: whether a token ends its group."""
+    def _named(self, a: np.ndarray, b: np.ndarray, last_a: np.ndarray, last_b: np.ndarray) -> np.ndarray:
+        """The written tokens of groups in order; last: whether a token ends its group."""
         groups = np.concatenate([np.cumsum(last_a) - last_a, np.cumsum(last_b) - last_b])
         order = np.argsort(2 * groups + np.repeat([0, 1], [len(a), len(b)]), kind="stable")
-        return np.concatenate([self.names[last_a.astype(int), a], self.names[2 * last_b, b]])[order], groups[order]
+        return np.concatenate([self.names[last_a.astype(int), a], self.names[2 * last_b, b]])[order]
 
-    def align(self, ids_a: list[list[int]], ids_b: list[list[int]], write: bool = True) -> list[tuple]:
-        """(n_a, n_b, n_groups, groups, pairs, times) of whole texts; pairs of linked ids and how many links hold each."""
-        a, b = (np.array([i for own in ids for i in own], np.int64) for ids in (ids_a, ids_b))
-        n_a, n_b = (np.array([len(own) for own in ids]) for ids in (ids_a, ids_b))
+    def _aligned(self, a: list[int], b: list[int], n_a: list[int], n_b: list[int]) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray]:
+        """For texts in a row, of so many ids each: (n_a, n_b, n_groups) of each, their groups, all links in order and how many are of each."""
+        a, b, n_a, n_b = (np.array(x, np.int64) for x in (a, b, n_a, n_b))
         ends_a, ends_b, marks_a, marks_b = self._ends(a, b)
         last_a, last_b = marks_b[ends_a], marks_a[ends_b]
         text_of = np.repeat(np.arange(len(n_a)), n_a)
-        n_groups = np.bincount(text_of[last_a], minlength=len(n_a))
         # between two neighbouring ends lies exactly one link
         at = np.flatnonzero(marks_a | marks_b)
         in_a, in_b = ((np.cumsum(m) - m)[at] for m in (marks_a, marks_b))
-        links, times = np.unique(text_of[in_a] << 2 * BITS | a[in_a] << BITS | b[in_b], return_counts=True)
-        first = np.searchsorted(links, np.arange(len(n_a) + 1) << 2 * BITS)
-        links &= (1 << 2 * BITS) - 1
-        names, edges = [], np.concatenate([[0], np.cumsum(n_a + n_b)]).tolist()
-        if write:
-            names = self._named(a, b, last_a, last_b)[0].tolist()
-        return [(int(n_a[n]), int(n_b[n]), int(n_groups[n]), "".join(names[edges[n] : edges[n + 1]]), links[first[n] : first[n + 1]], times[first[n] : first[n + 1]])
-                for n in range(len(n_a))]
+        names, edges = self._named(a, b, last_a, last_b).tolist(), np.concatenate([[0], np.cumsum(n_a + n_b)]).tolist()
+        sizes = np.array([n_a, n_b, np.bincount(text_of[last_a], minlength=len(n_a))])
+        return sizes, ["".join(names[i:j]) for i, j in zip(edges, edges[1:])], a[in_a] << BITS | b[in_b], np.bincount(text_of[in_a], minlength=len(n_a))
+
+    def align(self, a: list[int], b: list[int]) -> tuple:
+        """(n_a, n_b, n_groups, groups, pairs, times) of a whole text; pairs of linked ids and how many links hold each."""
+        sizes, written, links, _ = self._aligned(a, b, [len(a)], [len(b)])
+        return *sizes[:, 0].tolist(), *written, *_counted(links, np.zeros(len(links), int), 1)[0]
 
     def fragment(self, text: str, low: int, high: int) -> Fragment | None:
         """The fragment of the tokens of a text that end after byte low and up to high; None if they do not spell the text."""
@@ -159,10 +213,18 @@ class Aligner:
             return Fragment(a[own_a].tolist(), b[own_b].tolist(), None, [], [])
         head, tail = (lambda ids, ends, own: ids[own & (ends <= common[0])].tolist()), (lambda ids, ends, own: ids[own & (ends > common[-1])].tolist())
         mid_a, mid_b = (ends_a > common[0]) & (ends_a <= common[-1]), (ends_b > common[0]) & (ends_b <= common[-1])
-        groups = self._named(a[mid_a], b[mid_b], marks_b[ends_a[mid_a]], marks_a[ends_b[mid_b]])[0]
+        groups = self._named(a[mid_a], b[mid_b], marks_b[ends_a[mid_a]], marks_a[ends_b[mid_b]])
         return Fragment(head(a, ends_a, own_a), head(b, ends_b, own_b), "".join(groups.tolist()), tail(a, ends_a, own_a), tail(b, ends_b, own_b))
 
 
+def _counted(links: np.ndarray, text_of: np.ndarray, texts: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each text, its distinct links and how often it has each."""
+    links, times = np.unique(text_of << 2 * BITS | links, return_counts=True)
+    first = np.searchsorted(links, np.arange(texts + 1) << 2 * BITS).tolist()
+    links &= (1 << 2 * BITS) - 1
+    return [(links[i:j], times[i:j]) for i, j in zip(first, first[1:])]
+
+
 @lru_cache(maxsize=1)
 def aligner(file_a: str, file_b: str) -> Aligner:
     """One for each Python worker."""
@@ -171,7 +233,7 @@ def aligner(file_a: str, file_b: str) -> Aligner:
 
 def ranges(data: bytes, size: int) -> Iterator[tuple[int, int, int, int]]:
     """(first, low, high, last): ranges low to high of a text, and the word starts around each between which it can be read alone."""
-    starts = np.array([0, *(m.start() for m in _WORD_START.finditer(data)), len(data)])
+    starts = np.array([0, *(m.start() for m in re.finditer(WORD_START.pattern.encode(), data)), len(data)])
     low = 0
     while low < len(data):
         high = min(low + size, len(data))
@@ -187,8 +249,10 @@ _FRAGMENT = "exact boolean, head_a array<int>, head_b array<int>, `groups` strin
 
 
 def _columns(found: list[tuple]) -> list[pa.Array]:
-    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.list_(pa.int64()), pa.list_(pa.int64())]
-    return [pa.array([row[n] for row in found], kind) for n, kind in enumerate(kinds)]
+    n_a, n_b, n_groups, groups, pairs, times = zip(*found)
+    ends = pa.array(np.concatenate([[0], np.cumsum([len(x) for x in pairs])]), pa.int32())
+    lists = [pa.ListArray.from_arrays(ends, pa.array(np.concatenate(x))) for x in (pairs, times)]
+    return [*(pa.array(x, pa.int64()) for x in (n_a, n_b, n_groups)), pa.array(groups), *lists]
 
 
 _NAMES = ["n_a", "n_b", "n_groups", "groups", "pairs", "times"]
@@ -213,9 +277,8 @@ def align(docs: DataFrame, file_a: str, file_b: str, key: str = "doc_id", text:
             for n, text in enumerate(texts, 1):
                 size += len(text)
                 if size >= SLICE or n == len(texts):
-                    a, b, _ = own.encode([" " + t if t else "" for t in texts[first:n]])
                     part = batch.slice(first, n - first)
-                    yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), *_columns(own.align(a, b))], ["row", "key", *_NAMES])
+                    yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), *_columns(own.read(texts[first:n]))], ["row", "key", *_NAMES])
                     first, size = n, 0
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -249,7 +312,7 @@ def align(docs: DataFrame, file_a: str, file_b: str, key: str = "doc_id", text:
             for r in frame.itertuples():
                 groups = Fragment(list(r.head_a), list(r.head_b), r.groups, [], []).closed() if r.exact else ""
                 a, b = read_groups(groups)
-                n_a, n_b, n_groups, _, pairs, times = own.align([a], [b], write=False)[0]
+                n_a, n_b, n_groups, _, pairs, times = own.align(a, b)
                 yield pd.DataFrame([(r.row, n_a, n_b, n_groups, groups, pairs, times)], columns=["row", *_NAMES])
 
     short = rows.where(~long_).mapInArrow(whole, f"row long, key {kind}, {_RESULT}")

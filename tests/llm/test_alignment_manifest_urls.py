@@ -87,7 +87,7 @@ def test_joining_fragments_is_associative(files):
     right = parts[-1]
     for part in parts[-2::-1]:
         right = part + right
-    whole = own.align(*own.encode([data.decode()])[:2])[0][3]
+    whole = own.align(*(ids for ids, in own.encode([data.decode()])[:2]))[3]
     assert left.closed() == right.closed() == whole and not left.tail_a and not left.tail_b
 
 
