@@ -13,7 +13,7 @@ as a tree, a few neighbours in each task.
 
 from __future__ import annotations
 
-import os
+import json
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -24,7 +24,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import sentencepiece
-import tokenizers
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,6 +47,8 @@ MOST_WORDS = 1 << 19
 
 #: No token of either kind reaches across the place before such a space.
 WORD_START = re.compile("(?<=[!-~])(?= [!-~])")
+#: How byte-level BPE splits texts into words before it merges bytes.
+BYTE_LEVEL_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 @dataclass
@@ -86,16 +88,22 @@ class Aligner:
     """A byte-level BPE (A) and a sentencepiece model that begins texts with a space (B)."""
 
     def __init__(self, file_a: str, file_b: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # each core has a task of its own
-        self.a, self.b = tokenizers.Tokenizer.from_file(file_a), sentencepiece.SentencePieceProcessor(model_file=file_b)
-        self.a.encode_special_tokens = True
         # byte-level vocabularies write printable bytes as themselves and all others as characters from 256 on
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
         byte_of = {chr(n): n for n in plain} | {chr(256 + k): n for k, n in enumerate(n for n in range(256) if n not in plain)}
-        vocabulary = self.a.get_vocab(with_added_tokens=True)
-        self.bytes_a = [b""] * (max(vocabulary.values()) + 1)
-        for token, n in vocabulary.items():
-            self.bytes_a[n] = bytes(byte_of[c] for c in token) if all(c in byte_of for c in token) else token.encode()
+        with open(file_a, encoding="utf-8") as source:
+            spec = json.load(source)
+        ranks = {bytes(byte_of[c] for c in token): n for token, n in spec["model"]["vocab"].items() if all(c in byte_of for c in token)}
+        merged = [ranks[bytes(byte_of[c] for c in "".join(pair if isinstance(pair, list) else pair.split(" ")))] for pair in spec["model"]["merges"]]
+        splits = spec["pre_tokenizer"] or {}
+        if spec["normalizer"] or splits.get("type") != "ByteLevel" or splits.get("add_prefix_space") or not splits.get("use_regex") or merged != sorted(merged):
+            raise ValueError(f"{file_a} is not a plain byte-level BPE whose ids rise with its merges")
+        # such a vocabulary gives the same ids when its ids serve as ranks, in a fifth of the time
+        self.a = tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens={})
+        self.b = sentencepiece.SentencePieceProcessor(model_file=file_b)
+        self.bytes_a = [b""] * (max(ranks.values()) + 1)
+        for token, n in ranks.items():
+            self.bytes_a[n] = token
         pieces = [(self.b.id_to_piece(n), self.b.is_byte(n)) for n in range(self.b.get_piece_size())]
         self.bytes_b = [bytes([int(p[3:5], 16)]) if byte else p.replace("▁", " ").encode() for p, byte in pieces]
         self.size_a, self.size_b = (np.array([len(x) for x in table]) for table in (self.bytes_a, self.bytes_b))
@@ -154,7 +162,7 @@ class Aligner:
 
     def encode(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]], np.ndarray]:
         """Ids of texts that begin with a space, and whether they spell the text; if not, it has no ids."""
-        a = [e.ids for e in self.a.encode_batch_fast(texts, add_special_tokens=False)]
+        a = [self.a.encode_ordinary(t) for t in texts]
         b = self.b.encode([t[1:] for t in texts], num_threads=1)
         data = [t.encode() for t in texts]
         exact = np.ones(len(texts), bool)
