@@ -14,7 +14,9 @@ from . import schemas
 from .plans import customers as C
 from .plans import demand as D
 from .plans import facts as X
+from .plans import habits as H
 from .plans import models as M
+from .plans import networks as N
 from .plans import operations as O
 from .plans import outlook as L
 from .plans import quality as Q
@@ -350,6 +352,52 @@ def restaurant_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     return L.restaurant_recommendations(t.orders, t.restaurants)
 
 
+def restaurant_communities(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return N.restaurant_communities(t.orders, t.restaurants)
+
+
+def similar_customer_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    return N.similar_customer_accounts(load_tables(spark, folder).customers)
+
+
+def reorder_survival(spark: SparkSession, folder: str) -> DataFrame:
+    return H.reorder_survival(load_tables(spark, folder).orders)
+
+
+def next_dish_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    return H.next_dish_sequences(load_tables(spark, folder).orders)
+
+
+def customer_order_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    return H.customer_order_sessions(load_tables(spark, folder).orders)
+
+
+def order_last_handover(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return O.order_last_handover(t.orders, t.deliveries, t.restaurants)
+
+
+def restaurant_order_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return O.restaurant_order_anomalies(load_tables(spark, folder).orders)
+
+
+def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return D.sales_cube(t.orders, t.restaurants)
+
+
+def monthly_sales_refresh(spark: SparkSession, folder: str, new_from: str = "2024-10-01") -> DataFrame:
+    """Load a monthly table with the orders that arrived before the first one of `new_from`, then refresh it with the others."""
+    path = work_folder(spark, "monthly_sales_refresh", folder) + "/table"
+    orders = load_tables(spark, folder).orders
+    first_new = orders.where(F.col("order_date") >= F.lit(new_from).cast("date")).agg(F.min("order_id")).first()[0]
+    is_new = F.lit(False) if first_new is None else F.col("order_id") >= first_new
+    D.load_monthly_sales(orders.where(~is_new), path)
+    D.refresh_monthly_sales(orders, orders.where(is_new), path)
+    return spark.read.schema(D.MONTHLY_SALES_COLUMNS).parquet(path).select("month", "total_orders", "total_sales", "customers", "refreshed")
+
+
 def order_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Settle every order's attempts, write the outcomes as a table, and read it back."""
     out = work_folder(spark, "order_outcomes", folder) + "/table"

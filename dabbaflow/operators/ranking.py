@@ -71,7 +71,7 @@ def rank_in_group(df: DataFrame, group: str, value: str, out: str) -> DataFrame:
     counts = df.groupBy(F.col(group).alias("_group"), F.col("_part").alias("_range")).agg(F.count(F.lit(1)).alias("_n"))
     starts = counts.select("_group", "_range", F.coalesce(F.sum("_n").over(higher), F.lit(0)).alias("_start"))
     inside = F.rank().over(Window.partitionBy(group, "_part").orderBy(F.col(value).desc_nulls_last()))
-    ranked = df.withColumn("_inside", inside).join(starts, F.col(group).eqNullSafe(F.col("_group")) & (F.col("_part") == F.col("_range")))
+    ranked = df.withColumn("_inside", inside).join(starts, F.col(group).eqNullSafe(F.col("_group")) & F.col("_part").eqNullSafe(F.col("_range")))
     return ranked.withColumn(out, (F.col("_start") + F.col("_inside")).cast("int")).drop("_part", "_group", "_range", "_start", "_inside")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from ..functions import clock_hour, season, slot_label, slot_start
 from ..operators import top_per_group
 from . import sqltext as S
+from .common import month_key
 
 MONEY = T.DecimalType(22, 2)
 
@@ -192,3 +193,64 @@ SELECT order_id, order_date, high_date, CAST(high_date - order_date AS INTEGER)
   FROM food_orders)
 WHERE high_date - order_date > 1
 """
+
+
+CUBE = ("city", "month", "time_slot")
+
+
+def sales_cube(orders: DataFrame, restaurants: DataFrame) -> DataFrame:
+    """Orders, sales and customers by city, month and two-hour slot, with every subtotal.
+
+    Orders are summed up for each customer first, so that the eight levels are
+    made from those sums and not from the orders.
+    """
+    slot = slot_label(clock_hour(F.col("order_time")))
+    per = (orders.join(restaurants.select("restaurant_id", "city"), "restaurant_id")
+           .groupBy("city", month_key().alias("month"), slot.alias("time_slot"), "customer_id").agg(F.count(F.lit(1)).alias("n"), F.sum("total_amount").alias("amount")))
+    kept = F.concat_ws("+", *[F.when(F.grouping(c) == 0, c) for c in CUBE])
+    cube = per.cube(*CUBE).agg(kept.alias("level"), F.sum("n").alias("orders"), F.sum("amount").cast(MONEY).alias("sales"), F.count_distinct("customer_id").alias("customers"))
+    return cube.select(F.when(F.col("level") == "", "total").otherwise(F.col("level")).alias("level"), *CUBE, "orders", "sales", "customers")
+
+
+SALES_CUBE_SQL = f"""
+WITH slots AS (
+  SELECT city, strftime(order_date, '%Y-%m') AS month, CAST(substr({S.clock_text('order_time')}, 1, 2) AS INTEGER) // 2 * 2 AS hour, total_amount, customer_id
+  FROM food_orders JOIN restaurants USING (restaurant_id)),
+named AS (SELECT *, CASE WHEN hour IS NOT NULL THEN printf('%02d:00 - %02d:00', hour, (hour + 2) % 24) END AS time_slot FROM slots)
+SELECT coalesce(nullif(concat_ws('+', CASE WHEN grouping(city) = 0 THEN 'city' END, CASE WHEN grouping(month) = 0 THEN 'month' END,
+                                 CASE WHEN grouping(time_slot) = 0 THEN 'time_slot' END), ''), 'total') AS level,
+       city, month, time_slot, count(*) AS orders, CAST(sum(total_amount) AS DECIMAL(22,2)) AS sales, count(DISTINCT customer_id) AS customers
+FROM named GROUP BY CUBE (city, month, time_slot)
+"""
+
+
+def monthly_sales(orders: DataFrame) -> DataFrame:
+    """Orders, sales and customers of each calendar month."""
+    return orders.groupBy(month_key().alias("month")).agg(F.count(F.lit(1)).alias("total_orders"), F.sum("total_amount").cast(MONEY).alias("total_sales"),
+                                                          F.count_distinct("customer_id").alias("customers"))
+
+
+MONTHLY_SALES_COLUMNS = "total_orders long, total_sales decimal(22,2), customers long, refreshed boolean, month string"
+
+
+def load_monthly_sales(orders: DataFrame, path: str) -> None:
+    """Writes the monthly table anew, a partition for each month."""
+    monthly_sales(orders).withColumn("refreshed", F.lit(False)).write.mode("overwrite").partitionBy("month").parquet(path)
+
+
+def refresh_monthly_sales(orders: DataFrame, new: DataFrame, path: str) -> None:
+    """Rewrites the months of a monthly table that new orders fall in; orders holds old and new ones.
+
+    Distinct customers cannot be added up, so those months are counted again, and
+    no others.  Running it twice with the same orders changes nothing.
+    """
+    touched = new.select(month_key().alias("month")).distinct()
+    again = orders.join(touched, month_key() == F.col("month"), "left_semi")
+    (monthly_sales(again).withColumn("refreshed", F.lit(True)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path))
+
+
+MONTHLY_SALES_REFRESH_SQL = """
+SELECT strftime(order_date, '%Y-%m') AS month, count(*) AS total_orders, CAST(sum(total_amount) AS DECIMAL(22,2)) AS total_sales, count(DISTINCT customer_id) AS customers,
+       bool_or(coalesce(order_id >= (SELECT min(order_id) FROM food_orders WHERE order_date >= DATE '2024-10-01'), false)) AS refreshed
+FROM food_orders GROUP BY 1
+"""

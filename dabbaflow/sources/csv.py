@@ -6,11 +6,10 @@ byte-order mark, and NULL as an empty unquoted field, so that NULL and an
 empty string stay apart.
 
 Spark's CSV writer either quotes every field (integers too) or only fields
-that need it, and writes NULL and an empty string alike when quoting all.
-So each line is rendered with column expressions and written as a single
-column whose name is the header line; the writer is told to use separator
-and quote characters that never occur, which makes it copy lines verbatim.
-Every part file gets its own header, and the write stays fully parallel.
+that need it, writes NULL and an empty string alike when quoting all, and
+changes line breaks inside values.  So each line is rendered with column
+expressions and written as text.  The first line of every part file carries the
+header before it, and the write stays fully parallel.
 """
 
 from __future__ import annotations
@@ -19,8 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Control characters used as never-occurring separator, quote and NULL marker.
-_NO_SEP, _NO_QUOTE, _NULL_MARK = "\u0001", "\u0002", "\u0003"
+LINE_END = "\r\n"
+#: A control character that never stands for a whole value: only an unquoted empty field is NULL.
+_NULL_MARK = "\u0003"
 
 
 def _field(name: str, dtype: T.DataType) -> Column:
@@ -39,25 +39,24 @@ def header_line(schema: T.StructType) -> str:
 
 
 def render_lines(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """One string column per row holding its CSV line; the column is named after the header."""
+    """One string column with each row's CSV line; the header stands before the first line of each partition."""
     line = F.concat_ws(",", *[_field(f.name, f.dataType) for f in schema.fields])
-    return df.select(line.alias(header_line(schema)))
+    first = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) == 0  # the lower bits count the rows of a partition
+    return df.select(F.when(first, F.concat(F.lit(header_line(schema) + LINE_END), line)).otherwise(line).alias("line"))
 
 
 def write_source_csv(df: DataFrame, schema: T.StructType, path: str) -> None:
-    (render_lines(df, schema).write.mode("overwrite")
-     .options(header=True, sep=_NO_SEP, quote=_NO_QUOTE, escapeQuotes=False, quoteAll=False,
-              lineSep="\r\n", encoding="UTF-8", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-     .csv(path))
+    render_lines(df, schema).write.mode("overwrite").option("lineSep", LINE_END).text(path)
 
 
 def read_source_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read source-format CSV with a declared schema; malformed input fails the read.
 
     An unquoted empty field is NULL and a quoted empty field is an empty string.
+    Values may span lines, so each part file is read by one task.
     """
     return (spark.read.schema(schema)
             .options(header=True, enforceSchema=False, mode="FAILFAST", quote='"', escape='"',
-                     lineSep="\r\n", encoding="UTF-8", nullValue=_NULL_MARK, emptyValue="",
+                     lineSep=LINE_END, multiLine=True, encoding="UTF-8", nullValue=_NULL_MARK, emptyValue="",
                      ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, dateFormat="yyyy-MM-dd")
             .csv(path))

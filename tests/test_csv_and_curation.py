@@ -17,14 +17,15 @@ def test_restaurant_csv_keeps_every_byte(spark):
     src = read_table(spark, folder, "restaurants")
     # Made-up awkward row: empty name, NULL city, quotes, comma and curly apostrophes.
     odd = spark.createDataFrame([(10 ** 12, "", None, ' "Chef’s", special  ')], schemas.RESTAURANTS)
-    src = src.unionByName(odd)
+    breaks = spark.createDataFrame([(10 ** 12 + 1, "two\r\nlines", "\r\n", "ends with\r"), (10 ** 12 + 2, "a\nb", "\r", "\"\r\n\"")], schemas.RESTAURANTS)
+    src = src.unionByName(odd).unionByName(breaks)
     out = tempfile.mkdtemp(prefix="csv-")
     write_source_csv(src, schemas.RESTAURANTS, out)
     back = read_source_csv(spark, out, schemas.RESTAURANTS)
     assert src.exceptAll(back).count() == 0 and back.exceptAll(src).count() == 0
-    raw = b"".join(open(p, "rb").read() for p in sorted(glob.glob(f"{out}/*.csv")))
-    assert raw.startswith(b'"restaurant_id","restaurant_name","city","opening_hours"\r\n')
-    assert b'\n' not in raw.replace(b"\r\n", b"")
+    files = [open(p, "rb").read() for p in sorted(glob.glob(f"{out}/part-*"))]
+    assert all(f.startswith(b'"restaurant_id","restaurant_name","city","opening_hours"\r\n') and f.endswith(b"\r\n") for f in files if f)
+    raw = b"".join(files)
     assert b'1000000000000,"",,"' in raw and not raw.startswith(b"\xef\xbb\xbf")
 
 
