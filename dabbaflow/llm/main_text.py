@@ -16,6 +16,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -24,8 +25,9 @@ from pyspark.sql import DataFrame
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that run in a line of text; all others begin and end a block.
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark math q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
-LEFT_OUT = set("head title nav footer aside form button select dialog menu noscript iframe object svg canvas audio video template textarea".split())
-RAW = "script|style|noscript|template|textarea|iframe|title"
+LEFT_OUT = set("head title nav footer aside button select dialog menu noscript iframe object svg canvas audio video template textarea".split())
+#: Elements whose content is no markup.
+RAW = "script style noscript template textarea iframe title".split()
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: Words in class, id or role of readers' comments, and of other parts that are no article's text wherever they stand.
 COMMENTS = set("comment commentlist comments disqus replies respond".split())
@@ -37,16 +39,21 @@ DOUBTFUL = set(("alert banner byline consent cookie cookies disclaimer discussio
 _STATE = re.compile(r"(?:has|no|with|without|category|tag)[-_].*|.*[-_](?:open|closed|enabled|disabled|on|off)")
 #: An open element that ends when one of the others begins beside it.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "tbody", "tfoot"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(" + RAW + r")\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
-_MARK = re.compile(r"\b(class|id|role|hidden|aria-hidden|style)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?", re.I)
+_NAME = re.compile(r"(/?)([a-zA-Z][^\s/>]*)")
+_PLAIN = re.compile(r"[^>\"']*")
+_RAW_END = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in RAW}
+#: An attribute: its whole name, and its value in one of three notations.
+_ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
+_READ = {"class", "id", "role", "hidden", "aria-hidden", "style"}
 
 
 class Element:
-    __slots__ = ("tag", "parent", "parts", "marked", "extent", "chars", "linked", "tags", "links", "density", "total")
+    __slots__ = ("tag", "parent", "parts", "marked", "extent", "block", "chars", "linked", "titles", "tags", "links", "density", "total")
 
     def __init__(self, tag: str, parent: Element | None, marked: str = "", extent: str = ""):
         self.tag, self.parent, self.parts, self.marked, self.extent = tag, parent, [], marked, extent
-        self.chars = self.linked = self.links = 0
+        self.block = parent.block if parent and tag in INLINE else self  # the nearest that is not inline
+        self.chars = self.linked = self.titles = self.links = 0
         self.tags, self.density, self.total = 1, 0.0, 0.0
 
     def children(self) -> list[Element]:
@@ -60,8 +67,10 @@ def _read_attributes(tag: str, attributes: str) -> tuple[str, str]:
     whose id alone has such a word), "comment section" (likewise, of comments) or "".
     """
     extent, names = tag if tag in ("article", "main") else "", {"class": [], "role": [], "id": []}
-    for name, *values in _MARK.findall(attributes) if attributes.strip() else ():
+    for name, *values in _ATTRIBUTE.findall(attributes) if attributes.strip() else ():
         value, name = "".join(values).lower(), name.lower()
+        if name not in _READ:
+            continue
         if name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and re.search(r"display\s*:\s*none", value):
             return "hidden", extent
         if name in names:
@@ -86,39 +95,82 @@ def _read_attributes(tag: str, attributes: str) -> tuple[str, str]:
     return "comment section" if by_id & COMMENTS else "section" if by_id & (CLEAR | DOUBTFUL) else "", extent
 
 
+def _tokens(page: str) -> Iterator[tuple[str, str, str, str]]:
+    """(text before it, "/" for an end tag, name, attributes) of each tag, in one pass; the name is empty for what is no element.
+
+    A comment, tag or raw element that never ends reaches to the end of the page.
+    """
+    last = at = 0
+    closed = {'"', "'"}  # quotes that still end somewhere
+    while (at := page.find("<", at)) >= 0:
+        slash = name = attributes = ""
+        if page.startswith("<!--", at):
+            end = page.find("-->", at + 4) + 3
+            end = end if end > 2 else len(page)
+        elif page[at + 1 : at + 2] in ("!", "?"):
+            end = page.find(">", at) + 1 or len(page)
+        elif found := _NAME.match(page, at + 1):
+            (slash, name), begin = found.groups(), found.end()
+            end = _PLAIN.match(page, begin).end()
+            while end < len(page) and page[end] != ">":
+                close = page.find(page[end], end + 1) if page[end] in closed else -1
+                if close < 0:
+                    closed.discard(page[end])
+                end = _PLAIN.match(page, max(end, close) + 1).end()
+            if end == len(page) and (first := page.find(">", begin)) >= 0:
+                end, closed = first, set()  # quotes are out of step: tags end at the next > from here on
+            attributes, name, end = page[begin:end], name.lower(), min(end + 1, len(page))
+            if name in _RAW_END and not slash:
+                raw = _RAW_END[name].search(page, end)
+                end, name = raw.end() if raw else len(page), ""
+        else:
+            at += 1
+            continue
+        yield page[last:at], slash, name, attributes
+        last = at = end
+    yield page[last:], "", "", ""
+
+
 def parse(page: str) -> Element:
     """The elements of a page; end tags may be missing, as browsers allow."""
     root = open_ = Element("html", None)
-    last = 0
-    for found in _TOKEN.finditer(page):
-        if found.start() > last:
-            open_.parts.append(html.unescape(page[last : found.start()]))
-        last = found.end()
-        if not found[3]:
+    still_open, inline_open = Counter(), Counter()  # blocks on the way up from here, and inline elements of each block
+
+    def leave(new: Element) -> Element:
+        at = open_
+        while at is not new:
+            (still_open if at.block is at else inline_open)[at.tag if at.block is at else (at.block, at.tag)] -= 1
+            at = at.parent
+        return new
+
+    for text, slash, tag, attributes in _tokens(page):
+        if text:
+            open_.parts.append(html.unescape(text))
+        if not tag:
             continue
-        tag = found[3].lower()
-        if found[2]:
-            at = open_
-            while at.parent and at.tag != tag and (tag not in INLINE or at.tag in INLINE):
-                at = at.parent
-            if at.tag == tag and at.parent:
-                open_ = at.parent
+        if slash:
+            if inline_open[open_.block, tag] if tag in INLINE else still_open[tag]:
+                at = open_
+                while at.tag != tag:
+                    at = at.parent
+                open_ = leave(at.parent)
         elif tag in VOID:
             if tag in ("br", "hr"):
                 open_.parts.append(" ")
         elif tag != "html":
-            at = open_
-            while at.parent and (at.tag in INLINE if tag not in INLINE else False):
-                at = at.parent
+            at = open_ if tag in INLINE else open_.block
             if at.parent and (at.tag == "p" and tag not in INLINE or tag in CLOSED_BY.get(at.tag, ())):
-                open_ = at.parent
+                open_ = leave(at.parent)
             if tag == "body" and open_.tag == "head":
-                open_ = open_.parent
-            child = Element(tag, open_, *_read_attributes(tag, found[4]))
+                open_ = leave(open_.parent)
+            child = Element(tag, open_, *_read_attributes(tag, attributes))
             open_.parts.append(child)
-            if not found[4].endswith("/") or tag not in ("svg", "path"):
+            if not attributes.endswith("/") or tag not in ("svg", "path"):
                 open_ = child
-    open_.parts.append(html.unescape(page[last:]))
+                if child.block is child:
+                    still_open[tag] += 1
+                else:
+                    inline_open[child.block, tag] += 1
     return root
 
 
@@ -140,6 +192,7 @@ def _measure(root: Element) -> None:
         e.tags = max(1, sum(c.tags + 1 for c in children))
         e.links = sum(c.links for c in children) + (e.tag == "a")
         e.linked = e.chars if e.tag == "a" else sum(c.linked for c in children)
+        e.titles = e.linked if e.tag in HEADINGS else sum(c.titles for c in children)
     share = root.linked / max(1, root.chars)
     for e in reversed(elements):
         if e.chars:
@@ -158,10 +211,19 @@ def _above(element: Element) -> list[Element]:
     return path
 
 
+def _enclosing(elements: list[Element]) -> set[Element]:
+    """All that enclose any of the elements."""
+    found = set()
+    for e in elements:
+        while e.parent and e.parent not in found:
+            e = e.parent
+            found.add(e)
+    return found
+
+
 def _lists_links(element: Element) -> bool:
     """Whether most of its text is links, those in headings aside."""
-    titles = sum(e.linked for e in _in_order(element) if e.tag in HEADINGS)
-    return element.linked - titles > element.chars / 2
+    return element.linked - element.titles > element.chars / 2
 
 
 def _prune(root: Element) -> dict[Element, list[Element | str]]:
@@ -173,16 +235,21 @@ def _prune(root: Element) -> dict[Element, list[Element | str]]:
     half = root.chars / 2
     elements = _in_order(root)
     landmarks = [e for e in elements if e.extent or e.tag in ("h1", "h2")]
+    around_first, around = {*landmarks[:1]} | _enclosing(landmarks[:1]), {*landmarks} | _enclosing(landmarks)
     # a main element that has an article in it also has what stands beside the article
-    wide = {x for e in landmarks if e.extent == "article" for x in _above(e)[1:] if x.extent == "main"}
+    wide = {e for e in _enclosing([e for e in landmarks if e.extent == "article"]) if e.extent == "main"}
+    extents = {}  # how many article and main elements an element lies in
+    for e in elements:
+        extents[e] = extents.get(e.parent, 0) + bool(e.extent)
+    all_extents = sum(bool(e.extent) for e in landmarks)
 
     def wraps(e: Element) -> bool:
         """Whether it is a part of the page's frame with the article in it, whatever its name says."""
         if e.chars <= half:
             return False
         if e.marked.startswith("comment"):
-            return bool(landmarks) and e in _above(landmarks[0])
-        return any(e in _above(x) for x in landmarks) or not any(x.extent and x not in _above(e) for x in landmarks)
+            return e in around_first
+        return e in around or extents[e] == all_extents
 
     inside, text, code, doubted = set(), set(), set(), {}
     for e in elements:
@@ -195,7 +262,7 @@ def _prune(root: Element) -> dict[Element, list[Element | str]]:
         kept, sure = [], []
         for p in e.parts:
             mark = "" if isinstance(p, str) or e in code and p.marked != "hidden" else p.marked
-            if not isinstance(p, str) and (p.tag in LEFT_OUT or p.tag == "header" and e not in inside):
+            if not isinstance(p, str) and (p.tag in LEFT_OUT or p.tag == "header" and e not in inside or p.tag == "form" and not wraps(p)):
                 continue
             if mark == "hidden" and p.chars <= half or mark in ("comments", "clear") and not wraps(p):
                 continue
@@ -220,14 +287,18 @@ def _restore(best: Element, body: Element, doubted: dict[Element, list[Element |
         below += e.children()
     # a later heading is that of a section, no title
     titled = any(e.tag == "h1" for e in below) or next((e.tag for e in best.children() if e.chars), "") in HEADINGS
+    has_title = lambda element: any(x.tag in ("h1", "h2") for x in _in_order(element))
+    inner = best
     for e in _above(best)[1:]:
         if titled or e is body:
             break
-        titles = {p for p in doubted.get(e, ()) if not isinstance(p, str) and p not in e.parts and any(x.tag in ("h1", "h2") for x in _in_order(p))}
+        sure = set(e.parts)
+        titles = {p for p in doubted.get(e, ()) if not isinstance(p, str) and p not in sure and has_title(p)}
         if titles:
-            e.parts = [p for p in doubted[e] if p in e.parts or p in titles]
+            e.parts = [p for p in doubted[e] if p in sure or p in titles]
             return titles
-        titled = any(x.tag in ("h1", "h2") for x in _in_order(e))
+        titled = e.tag in ("h1", "h2") or inner is best and has_title(best) or any(has_title(p) for p in e.children() if p is not inner)
+        inner = e
     return set()
 
 
@@ -262,8 +333,9 @@ def main_text(page: str | None) -> str:
     # an article element that encloses the best one is the page's own word for its extent
     top = next((e for e in path[::-1] if e.tag in ("article", "main")), best)
     if top is best or top.tag == "main":
+        on_path = set(path)
         for e in path[path.index(best) + 1 :]:
-            kept = [p for p in e.parts if not isinstance(p, str) and (p in path or p in titles or p.density >= threshold and p.chars > p.linked * 2 or re.fullmatch("h[1-6]|header|hgroup", p.tag))]
+            kept = [p for p in e.parts if not isinstance(p, str) and (p in on_path or p in titles or p.density >= threshold and p.chars > p.linked * 2 or re.fullmatch("h[1-6]|header|hgroup", p.tag))]
             e.parts = kept
         top = path[-1]
     return _text(top)

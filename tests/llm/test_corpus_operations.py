@@ -4,6 +4,7 @@ import hashlib
 import math
 import os
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -129,11 +130,19 @@ def test_mix_meets_water_levels(docs, none):
 
 def test_shards_are_even_gapless_and_keep_copies_together(spark, none):
     rows = spark.range(3000).selectExpr("id AS doc_id", "repeat('ab ', int(1 + id % 700 % 97)) AS text", "'x' AS shard")
+    rows = rows.unionByName(spark.range(3000, 6000).selectExpr("id AS doc_id", "repeat(chr(int(65 + id % 26)), int(1 + id % 500)) || id AS text", "'x' AS shard"))
     got = sharding.shard(rows, 8).toPandas()
     sizes = got.groupby("shard")["size"].sum()
     assert sizes.max() < 1.05 * sizes.min()
+    assert (got.groupby("text_crc32")["shard"].nunique() == 1).all()
     assert all(sorted(s) == list(range(len(s))) for _, s in got.groupby("shard")["slot"])
     assert sharding.shard(none).count() == 0
+    # one text makes up half of all bytes: it is cut, though all its rows are alike, and nothing else is
+    hot = rows.where("doc_id >= 3000").unionByName(spark.range(2000).selectExpr("7L AS doc_id", "repeat('x', 400) AS text", "'x' AS shard"))
+    got = sharding.shard(hot, 8).toPandas()
+    sizes = got.groupby("shard")["size"].sum()
+    assert sizes.max() < 1.05 * sizes.min()
+    assert (got.groupby("text_crc32")["shard"].nunique() > 1).sum() == 1
 
 
 def test_packed_pieces_are_those_of_the_tokenizer(docs, none):
@@ -212,6 +221,26 @@ def test_main_text_keeps_sections_and_titles_named_like_page_furniture():
     assert main_text.main_text(f"<body><div class='post'><div class='entry-header'><h1><a href='/'>Title</a></h1></div><div class='text'>{body}</div></div>{side}") == want
 
 
+@pytest.mark.parametrize("part", ["<p>{} <a href='/hidden-gems/x'>gems</a> end</p>", "<p>{} <a href='/x?class=ads'>gems</a></p>", "<p title='the hidden valley'>{} gems</p>", "<p data-id='share' aria-hidden=false>{} gems</p>"])
+def test_main_text_reads_whole_attribute_names_only(part):
+    prose = "Many words of prose stand here, more than any menu has. " * 4
+    assert "gems" in main_text.main_text(f"<body><h1>Title</h1><p>{prose}</p>{part.format(prose)}</body>")
+
+
+def test_main_text_keeps_an_article_inside_a_form():
+    prose = "Many words of prose stand here, more than any menu has. " * 4
+    search = "<form><input> Search here</form>"
+    assert main_text.main_text(f"<body><form action='x'>{search}<div><h1>Title</h1><p>{prose}</p></div></form></body>") == f"Title {prose}".strip()
+
+
+@pytest.mark.parametrize("start,end", [("<div>x", ""), ("<div>x", "</div>"), ("<!-- x", ""), ("<script ", ""), ("<a \"'>x", ""), ("<b>", "<div></div>"), ("<article><h1>x", ""), ("<div class=related>x", "</p>"), ("<div class=comments><main>x", "</i>")])
+def test_main_text_takes_broken_pages_of_a_megabyte(start, end):
+    times = 1_000_000 // len(start + end)
+    begun = time.process_time()
+    main_text.main_text(start * times + end * times)
+    assert time.process_time() - begun < 20  # seconds; anything that grows with the square takes minutes
+
+
 @pytest.mark.parametrize("page", ["<article>{}</article>{}", "<article>{}{}</article>", "<div class='post comments-open'>{}</div>{}", "<div class='page sidebar-left'><div>{}</div>{}</div>"])
 def test_main_text_leaves_comments_out_however_long(page):
     # made-up comments of readers
