@@ -6,8 +6,9 @@ the others by weight, until no source is above.  Taken in the order in which
 sources reach their limit, those rounds are one running sum.
 
 A source that is to be taken 1.4 times gives every document once, then a second
-time those that come first in a seeded order, up to 0.4 of its words.  The
-document at the cut gives its first words only, so each source meets its target.
+time those that come first in a seeded order, up to 0.4 of its words.  Of the
+document at the cut, the first words count, so each source meets its target; in
+the mix itself it is whole or absent.
 """
 
 from __future__ import annotations
@@ -96,11 +97,11 @@ def mix_counts(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: flo
 
 def mix(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float = 1.5, most: float = 2.0, seed: int = 7,
         key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
-    """The mixed documents themselves: a row for each turn of a document, columns as in docs.
+    """The mixed documents themselves: a row for each turn of a document, columns and texts as in docs.
 
-    Where the cut falls inside a document, its last turn has only its first words, joined by one space.
+    A document is never cut: where the target falls inside one, it is taken
+    whole or left out, whichever comes nearer.
     """
     mixed = _with_turns(docs, weights, share, most, seed, key, text, source)
-    first_words = F.array_join(F.slice(F.regexp_extract_all(F.col(text), F.lit(WORD), F.lit(0)), F.lit(1), F.col("_first_words").cast("int")), " ")
-    turns = F.concat(F.array_repeat(F.lit(True), F.col("_whole").cast("int")), F.when(F.col("_first_words") > 0, F.array(F.lit(False))).otherwise(F.array().cast("array<boolean>")))
-    return mixed.withColumn("_full", F.explode(turns)).withColumn(text, F.when(F.col("_full"), F.col(text)).otherwise(first_words)).select(docs.columns)
+    turns = F.col("_whole") + F.when(2 * F.col("_first_words") > F.col("_size"), 1).otherwise(0)
+    return mixed.withColumn("_turn", F.explode(F.array_repeat(F.lit(0), turns.cast("int")))).select(docs.columns)

@@ -4,16 +4,19 @@ What has to be packed is a histogram of piece lengths, with at most one entry
 for each length up to that of a sequence.  A configuration says how many pieces
 of each length share a sequence.  The linear program that covers the histogram
 by the fewest configurations is solved by multiplicative weights: lengths that
-lag behind grow dear, and a knapsack by dynamic programming finds the dearest
-configuration of each turn.  Whole multiples of the configurations are kept;
-the few pieces left over go where they fit best.  Only the histogram and the
-configurations leave the cluster, and both are bounded by the sequence length.
+lag behind grow dear, and a knapsack by dynamic programming finds, for every
+length, the dearest configuration that holds it.  Those worth as much as the best
+of all are used whole times, as long as their pieces last.  What is left in the
+end goes where it fits best.  Only the histogram and the configurations leave the
+cluster, and both are bounded by the sequence length.
 """
 
 from __future__ import annotations
 
+import math
 import zlib
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,56 +30,76 @@ from .tables import written
 from .word_ids import word_ids
 from .words import slices
 
-TURNS, STEP = 150, 0.05
+#: The program ends when at most this share of the pieces is left, or after so many turns.
+REST, TURNS = 0.1, 300
+#: How fast lengths that lag behind grow dear, and the share of its pieces that a length may place in a turn.
+STEP, PER_TURN = 0.1, 0.2
+#: How much less than the dearest configuration one may be worth.
+NEARLY = 0.05
 
 
-def dearest(lengths: np.ndarray, prices: np.ndarray, room: int) -> np.ndarray:
-    """How many pieces of each length make the dearest configuration that fits."""
+def knapsack(lengths: np.ndarray, prices: np.ndarray, room: int) -> tuple[np.ndarray, np.ndarray]:
+    """The worth of the dearest pieces that fit in each room up to the given one, and the last of them (-1: leave one token free)."""
     worth, last = np.zeros(room + 1), np.full(room + 1, -1)
     for size in range(int(lengths[0]), room + 1):
         fit = int(np.searchsorted(lengths, size, "right"))
         values = worth[size - lengths[:fit]] + prices[:fit]
         best = int(values.argmax())
         worth[size], last[size] = (values[best], best) if values[best] > worth[size - 1] else (worth[size - 1], -1)
-    counts, size = np.zeros(len(lengths), np.int64), room
-    while size > 0:
-        if last[size] < 0:
-            size -= 1
-        else:
-            counts[last[size]] += 1
-            size -= int(lengths[last[size]])
-    return counts
+    return worth, last
 
 
 def configurations(histogram: dict[int, int], room: int, turns: int = TURNS) -> list[tuple[int, dict[int, int]]]:
     """(times, {length: pieces}) of sequences that hold every piece of the histogram exactly once."""
-    if not histogram:
-        return []
-    lengths = np.array(sorted(histogram))
-    left = np.array([histogram[n] for n in lengths.tolist()])
-    wanted, covered, chosen = left.astype(float), np.zeros(len(lengths)), {}
-    base = covered
-    for turn in range(turns if left.max() > 1 else 0):
-        if turn == turns // 3:  # prices have settled; what the first ones chose is dropped
-            chosen, base = {}, covered.copy()
-        shortfall = covered / wanted
-        prices = np.exp(-(shortfall - shortfall.min()) / STEP) / wanted * lengths.mean() + lengths * 1e-9
-        counts = dearest(lengths, prices, room)
-        used = counts > 0
-        times = STEP * (wanted[used] / counts[used]).min()
-        covered[used] += times * counts[used]
-        key = counts.tobytes()
-        chosen[key] = chosen.get(key, 0.0) + times
-    scale = 1 / ((covered - base) / wanted).mean() if chosen else 0
-    result = []
-    for key, times in sorted(chosen.items(), key=lambda x: -x[1]):
-        counts = np.frombuffer(key, np.int64)
-        used = counts > 0
-        whole = int(min(times * scale, (left[used] // counts[used]).min()))
-        if whole:
-            left = left - whole * counts
-            result.append((whole, dict(zip(lengths[used].tolist(), counts[used].tolist()))))
-    return result + best_fit(dict(zip(lengths.tolist(), left.tolist())), room)
+    planned, left = program(histogram, room, turns)
+    # the program's last sequences may have free tokens; they are kept or packed again, whichever takes fewer sequences
+    full, again = [], Counter(left)
+    for times, counts in planned:
+        if sum(n * c for n, c in counts.items()) == room:
+            full.append((times, counts))
+        else:
+            again.update({n: times * c for n, c in counts.items()})
+    return min(planned + best_fit(left, room), full + best_fit(again, room), key=lambda plan: sum(times for times, _ in plan))
+
+
+def program(histogram: dict[int, int], room: int, turns: int = TURNS) -> tuple[list[tuple[int, dict[int, int]]], dict[int, int]]:
+    """The configurations that the linear program uses, and the pieces that it leaves."""
+    left, dear, result = {n: c for n, c in histogram.items() if c}, dict.fromkeys(histogram, 0.0), []
+    total = sum(left.values())
+    for _ in range(turns):
+        if sum(left.values()) <= REST * total:
+            break
+        own = sorted(left)
+        lengths, behind = np.array(own), np.array([left[n] / histogram[n] for n in own])
+        for n, change in zip(own, (STEP * (behind - behind.mean())).tolist()):
+            dear[n] += change
+        prices = lengths * np.exp([dear[n] for n in own])
+        worth, last = knapsack(lengths, prices, room)
+        goal, last = {n: math.ceil(left[n] * PER_TURN) for n in own}, last.tolist()
+
+        def filled(counts: Counter, free: int) -> tuple[Counter, int]:
+            """A configuration with the dearest pieces that fit in beside it, and the tokens that stay free."""
+            unused = 0
+            while free > 0:
+                if last[free] < 0:
+                    free, unused = free - 1, unused + 1
+                else:
+                    counts[own[last[free]]] += 1
+                    free -= own[last[free]]
+            return counts, unused
+
+        least = filled(Counter(), room)[1]
+        good = prices + worth[room - lengths] >= (1 - NEARLY) * worth[room]
+        for n in lengths[good][::-1].tolist():
+            counts, unused = filled(Counter([n]), room - n)
+            times = min(-(-goal[n] // counts[n]), *(left[k] // c for k, c in counts.items()))
+            if times > 0 and unused <= least:
+                result.append((times, dict(counts)))
+                for k, c in counts.items():
+                    left[k] -= times * c
+                    goal[k] -= times * c
+        left = {n: c for n, c in left.items() if c}
+    return result, left
 
 
 def best_fit(histogram: dict[int, int], room: int) -> list[tuple[int, dict[int, int]]]:

@@ -124,7 +124,13 @@ def test_mix_meets_water_levels(docs, none):
     assert math.isclose(sum(target.values()), min(1.5 * sum(size.values()), 2 * sum(size.values())))
     assert all(abs(taken[s] - target[s]) <= 3 for s in size)
     mixed = mixing.mix(docs)
-    assert mixed.columns == docs.columns and sum(len(words(r["text"])) for r in mixed.collect()) == sum(taken.values())
+    assert mixed.columns == docs.columns
+    mixed_rows = mixed.select("doc_id", "text", "source").collect()
+    assert {tuple(r) for r in mixed_rows} <= set(DOCS)
+    for source in size:
+        # whole documents only, so a source may be off by half of the longest at most
+        longest = max(len(words(t)) for _, t, s in DOCS if s == source)
+        assert abs(sum(len(words(r["text"])) for r in mixed_rows if r["source"] == source) - target.get(source, 0)) <= longest / 2 + 1
     assert mixing.mix_counts(none).count() == 0
 
 
@@ -170,6 +176,19 @@ def test_configurations_cover_a_histogram_exactly_and_beat_best_fit():
     assert sum(t for t, _ in plan) < sum(t for t, _ in packing.best_fit(histogram, 4096))
 
 
+def test_the_program_places_most_pieces_of_a_broad_histogram():
+    random = np.random.default_rng(3)
+    histogram = Counter(np.minimum(random.lognormal(6, 1, 60_000).astype(int) + 1, 4096).tolist())
+    planned, left = packing.program(histogram, 4096)
+    assert len(histogram) > 2000 and sum(left.values()) < 60_000 / 3
+    plan, covered = packing.configurations(histogram, 4096), Counter()
+    for times, counts in plan:
+        assert sum(n * c for n, c in counts.items()) <= 4096
+        covered.update({n: times * c for n, c in counts.items()})
+    assert covered == histogram
+    assert sum(t for t, _ in plan) <= 1.0005 * sum(t for t, _ in packing.best_fit(histogram, 4096)) + 1
+
+
 def test_nearest_examples_equal_brute_force():
     random = np.random.default_rng(5)
     vectors = [{int(t): int(c) for t, c in zip(random.choice(40, 4, False), random.integers(1, 5, 4))} for _ in range(500)]
