@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences, stage by stage.
 
 Each stage takes the documents that the one before it kept, written as Parquet.
-All but the last return documents with the columns that they came with.
+All but the last return documents with the columns that they came with.  A null
+text counts as an empty one in every stage, rows with a null key are treated like
+any others, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -18,21 +20,21 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     labels = jobs.read(spark, sf_dir, "labels").where(~jobs.held_out(F.col("doc_id")))
     scored = toxicity.score_toxicity(docs, labels).where(F.col("score") >= jobs.TOXIC_FROM)
     toxic = written(scored.select(F.col("doc_id").alias("_toxic")).distinct(), "toxic")
-    return with_small(docs, toxic, docs["doc_id"] == toxic["_toxic"], "left_anti")
+    return with_small(docs, toxic, docs["doc_id"].eqNullSafe(toxic["_toxic"]), "left_anti")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each text."""
+    """One document of each text; of repeated rows, and of empty texts, one stays."""
     return exact_copies.drop_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group that shares four fifths of its runs of five words."""
+    """One document of each group that shares four fifths of its runs of five words; texts without words stay."""
     return near_copies.drop_near_copies(docs, percent=80, length=5)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents repeated or thinned out to the weights of their sources."""
+    """Documents repeated or left out, always whole, to the weights of their sources; null is a source too."""
     return mixing.mix(docs)
 
 
