@@ -32,6 +32,8 @@ from .words import slices
 
 #: The program ends when at most this share of the pieces is left, or after so many turns.
 REST, TURNS = 0.1, 300
+#: Turns in a row without any new sequence after which it ends, too.
+MOST_IDLE = 20
 #: How fast lengths that lag behind grow dear, and the share of its pieces that a length may place in a turn.
 STEP, PER_TURN = 0.1, 0.2
 #: How much less than the dearest configuration one may be worth.
@@ -65,9 +67,9 @@ def configurations(histogram: dict[int, int], room: int, turns: int = TURNS) ->
 def program(histogram: dict[int, int], room: int, turns: int = TURNS) -> tuple[list[tuple[int, dict[int, int]]], dict[int, int]]:
     """The configurations that the linear program uses, and the pieces that it leaves."""
     left, dear, result = {n: c for n, c in histogram.items() if c}, dict.fromkeys(histogram, 0.0), []
-    total = sum(left.values())
+    total, idle = sum(left.values()), 0
     for _ in range(turns):
-        if sum(left.values()) <= REST * total:
+        if sum(left.values()) <= REST * total or idle == MOST_IDLE:
             break
         own = sorted(left)
         lengths, behind = np.array(own), np.array([left[n] / histogram[n] for n in own])
@@ -76,28 +78,33 @@ def program(histogram: dict[int, int], room: int, turns: int = TURNS) -> tuple[l
         prices = lengths * np.exp([dear[n] for n in own])
         worth, last = knapsack(lengths, prices, room)
         goal, last = {n: math.ceil(left[n] * PER_TURN) for n in own}, last.tolist()
-
-        def filled(counts: Counter, free: int) -> tuple[Counter, int]:
-            """A configuration with the dearest pieces that fit in beside it, and the tokens that stay free."""
-            unused = 0
-            while free > 0:
-                if last[free] < 0:
-                    free, unused = free - 1, unused + 1
-                else:
-                    counts[own[last[free]]] += 1
-                    free -= own[last[free]]
-            return counts, unused
-
-        least = filled(Counter(), room)[1]
+        unused = [0] * (room + 1)  # tokens that stay free in each room
+        for size in range(1, room + 1):
+            unused[size] = unused[size - 1] + 1 if last[size] < 0 else unused[size - own[last[size]]]
         good = prices + worth[room - lengths] >= (1 - NEARLY) * worth[room]
+        placed = 0
         for n in lengths[good][::-1].tolist():
-            counts, unused = filled(Counter([n]), room - n)
-            times = min(-(-goal[n] // counts[n]), *(left[k] // c for k, c in counts.items()))
-            if times > 0 and unused <= least:
+            counts, free = Counter([n]), room - n
+            if unused[free] > unused[room]:
+                continue
+            while free > 0 and counts[n] <= left[n]:
+                if last[free] < 0:
+                    free -= 1
+                else:
+                    n = own[last[free]]
+                    counts[n] += 1
+                    free -= n
+            if counts[n] > left[n]:
+                continue  # too few pieces are left
+            first = next(iter(counts))
+            times = min(-(-goal[first] // counts[first]), *(left[k] // c for k, c in counts.items()))
+            if times > 0:
+                placed += times
                 result.append((times, dict(counts)))
                 for k, c in counts.items():
                     left[k] -= times * c
                     goal[k] -= times * c
+        idle = 0 if placed else idle + 1
         left = {n: c for n, c in left.items() if c}
     return result, left
 
