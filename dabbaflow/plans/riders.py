@@ -205,9 +205,9 @@ def rider_shift_overlap(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
     midnight when earlier on the clock); two spans of different orders
     overlap when each starts before the other ends.  Rather than pairing
     deliveries, a sweep does it exactly: rows are folded per start second,
-    a window per rider (who carries a few dozen orders a day at most) gives
-    each second the latest end of earlier starts, those of the day before
-    too, and the next later start, and an order overlaps some other order exactly when an earlier span
+    a window per rider and day, with what one row a day carries on from the
+    days beside it, gives each second the latest end of earlier starts and
+    the next later start, and an order overlaps some other order exactly when an earlier span
     ends after it starts, a later one starts before it ends, or another
     order starts in the same second and both have length.  Returns rider-days
     with at least one overlap: orders carried and orders involved.
@@ -221,11 +221,15 @@ def rider_shift_overlap(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
     day = ["rider_id", "order_date"]
     per_second = spans.groupBy("rider_id", "s").agg(
         F.max("e").alias("second_end"), F.count_if(F.col("e") > F.col("s")).alias("open_orders"))
-    w = Window.partitionBy("rider_id").orderBy("s")
-    swept = per_second.select(
-        "rider_id", "s", "open_orders",
-        F.max("second_end").over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("prior_end"),
-        F.lead("s").over(w).alias("next_start"))
+    per_second = per_second.withColumn("day", F.expr("s div 86400"))
+    by_day = Window.partitionBy("_rider").orderBy("_day")
+    days = per_second.groupBy(F.col("rider_id").alias("_rider"), F.col("day").alias("_day")).agg(F.min("s").alias("first"), F.max("second_end").alias("last"))
+    days = days.select("_rider", "_day", F.max("last").over(by_day.rowsBetween(Window.unboundedPreceding, -1)).alias("end_before"),
+                       F.lead("first").over(by_day).alias("start_after"))
+    w = Window.partitionBy("rider_id", "day").orderBy("s")
+    in_day = per_second.withColumns({"end_today": F.max("second_end").over(w.rowsBetween(Window.unboundedPreceding, -1)), "start_today": F.lead("s").over(w)})
+    swept = in_day.join(days, (F.col("rider_id") == F.col("_rider")) & (F.col("day") == F.col("_day"))).select(
+        "rider_id", "s", "open_orders", F.greatest("end_today", "end_before").alias("prior_end"), F.coalesce("start_today", "start_after").alias("next_start"))
     involved = (F.coalesce(F.col("prior_end") > F.col("s"), F.lit(False))
                 | F.coalesce(F.col("next_start") < F.col("e"), F.lit(False))
                 | ((F.col("e") > F.col("s")) & (F.col("open_orders") >= 2)))
