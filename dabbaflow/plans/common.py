@@ -23,6 +23,21 @@ def delivered_rows(deliveries: DataFrame) -> DataFrame:
     return deliveries.where(is_delivered(F.col("delivery_status")))
 
 
+def matched_rows(orders: DataFrame, deliveries: DataFrame, order_cols: list, delivery_cols: list) -> DataFrame:
+    """One row per (order, delivery row) pair: order_id and the given columns of each side.
+
+    `deliveries` may already carry the columns of their orders, as `MATCHED_COLUMNS`
+    lists them; then nothing is joined again and `orders` is not read.
+    """
+    if "order_date" in deliveries.columns:
+        return deliveries.select("order_id", *delivery_cols, *order_cols)
+    return deliveries.select("order_id", *delivery_cols).join(orders.select("order_id", *order_cols), "order_id")
+
+
+#: Columns of orders and of deliveries that reports on matched rows read.
+MATCHED_COLUMNS = ["order_date", "order_time", "restaurant_id", "total_amount"], ["rider_id", "delivery_status", "delivery_time"]
+
+
 def order_delivery_pairs(orders: DataFrame, deliveries: DataFrame, delivered_only: bool,
                          order_cols: tuple[str, ...] = ()) -> DataFrame:
     """One row per (order, delivery row) pair with its elapsed seconds.
@@ -31,12 +46,9 @@ def order_delivery_pairs(orders: DataFrame, deliveries: DataFrame, delivered_onl
     Columns: rider_id, is_delivered, elapsed, plus `order_cols` of orders.
     """
     d = delivered_rows(deliveries) if delivered_only else deliveries
-    d = d.select("order_id", "rider_id",
-                 is_delivered(F.col("delivery_status")).alias("is_delivered"),
-                 clock_seconds(F.col("delivery_time")).alias("delivery_seconds"))
-    o = orders.select("order_id", clock_seconds(F.col("order_time")).alias("order_seconds"),
-                      *[c for c in order_cols if c not in ("order_id",)])
-    pairs = d.join(o, "order_id")
+    pairs = matched_rows(orders, d, [clock_seconds(F.col("order_time")).alias("order_seconds"), *order_cols],
+                         ["rider_id", is_delivered(F.col("delivery_status")).alias("is_delivered"),
+                          clock_seconds(F.col("delivery_time")).alias("delivery_seconds")])
     return pairs.withColumn("elapsed", elapsed_seconds(F.col("order_seconds"), F.col("delivery_seconds")))
 
 

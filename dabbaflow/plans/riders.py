@@ -11,14 +11,12 @@ from pyspark.sql import types as T
 from ..functions import clock_seconds, clock_text, elapsed_seconds, rating, round_div
 from ..operators import global_ranks
 from . import sqltext as S
-from .common import month_key, minute_hundredths, order_delivery_pairs
+from .common import matched_rows, minute_hundredths, month_key, order_delivery_pairs
 
 
 def delivery_durations(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Minutes from order to hand-over for every matched (order, delivery row) pair, any status."""
-    d = deliveries.select("order_id", "delivery_time")
-    o = orders.select("order_id", "order_time")
-    pairs = d.join(o, "order_id")
+    pairs = matched_rows(orders, deliveries, ["order_time"], ["delivery_time"])
     el = elapsed_seconds(clock_seconds(F.col("order_time")), clock_seconds(F.col("delivery_time")))
     return pairs.select(clock_text(F.col("delivery_time")).alias("delivery_time"),
                         clock_text(F.col("order_time")).alias("order_time"),
@@ -120,8 +118,7 @@ def rider_monthly_earnings(orders: DataFrame, deliveries: DataFrame, riders: Dat
 
     Deliveries of any status are paid, and a repeated delivery row is paid again.
     """
-    pairs = deliveries.select("order_id", "rider_id").join(
-        orders.select("order_id", "total_amount", F.date_format("order_date", "MM-yy").alias("month_name")), "order_id")
+    pairs = matched_rows(orders, deliveries, ["total_amount", F.date_format("order_date", "MM-yy").alias("month_name")], ["rider_id"])
     per = pairs.groupBy("rider_id", "month_name").agg(F.sum(_earning(rate)).alias("e"))
     return (per.join(riders.select("rider_id", "rider_name"), "rider_id")
             .select("rider_id", "rider_name", "month_name",

@@ -5,18 +5,31 @@ there, and so does a finished run.  A stopped run is resumed: it skips reports
 whose marker is present and writes the others, also one that was interrupted
 half way.  After a finished run the next one starts anew, over the tables as
 they are then.
+
+Seven reports read delivery rows beside their orders.  A run joins the two
+tables once, writes the matched rows and lets those reports read them.  A few
+reports run at a time, so that small ones don't leave the cluster idle.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import jobs
+from .plans import restaurants, riders
+from .plans.common import MATCHED_COLUMNS, matched_rows
 from .session import work_folder
+from .sources import load_tables
+from .sources.tables import Tables
+
+#: Reports that run at the same time.
+AT_ONCE = 4
 
 # The reports the suite runs, each with its default parameters.
 REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -45,6 +58,17 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "city_revenue_rank": jobs.city_revenue_rank,
 }
 
+# Those of them that read matched rows, given tables whose deliveries carry the columns of their orders.
+MATCHED_REPORTS: dict[str, Callable[[Tables], DataFrame]] = {
+    "delivery_durations": lambda t: riders.delivery_durations(t.orders, t.deliveries),
+    "rider_average_time": lambda t: riders.rider_average_time(t.orders, t.deliveries, t.riders),
+    "restaurant_growth": lambda t: restaurants.restaurant_growth(t.orders, t.deliveries, t.restaurants),
+    "restaurant_growth_compact": lambda t: restaurants.restaurant_growth_compact(t.orders, t.deliveries, t.restaurants),
+    "rider_monthly_earnings": lambda t: riders.rider_monthly_earnings(t.orders, t.deliveries, t.riders),
+    "delivery_ratings": lambda t: riders.delivery_ratings(t.orders, t.deliveries),
+    "rider_efficiency": lambda t: riders.rider_efficiency(t.orders, t.deliveries),
+}
+
 
 def _files(spark: SparkSession, path: str):
     """Hadoop's file system for a path, and the path."""
@@ -67,15 +91,33 @@ def current_run(spark: SparkSession, out: str) -> str:
     return f"{out}/run-{last if stopped else last + 1:06}"
 
 
+def with_matched_rows(spark: SparkSession, folder: str, path: str) -> Tables:
+    """The folder's tables, with deliveries that carry their orders' columns: written to `path` unless they are there."""
+    tables = load_tables(spark, folder)
+    matched = matched_rows(tables.orders, tables.deliveries, *MATCHED_COLUMNS)
+    if not _done(spark, path):
+        matched.write.mode("overwrite").parquet(path)
+    return replace(tables, deliveries=spark.read.schema(matched.schema).parquet(path))
+
+
 def run_suite(spark: SparkSession, folder: str, out: str, reports: dict | None = None) -> list[dict]:
-    """Write every report to a folder of its own under the current run; `path` in the log names it."""
-    log, run = [], current_run(spark, out)
-    for name, job in (reports or REPORTS).items():
-        path = f"{run}/{name}"
-        kept = _done(spark, path)
-        if not kept:
-            job(spark, folder).write.mode("overwrite").parquet(path)
-        log.append({"report": name, "status": "kept" if kept else "written", "path": path})
+    """Write every report to a folder of its own under the current run; `path` in the log names it.
+
+    A report that fails stops the run after the others have ended.
+    """
+    run, reports = current_run(spark, out), reports or REPORTS
+    kept = {name for name in reports if _done(spark, f"{run}/{name}")}
+    matched = {name: MATCHED_REPORTS[name] for name, job in reports.items() if name not in kept and name in MATCHED_REPORTS and job is REPORTS[name]}
+    tables = with_matched_rows(spark, folder, f"{run}/matched_rows") if matched else None
+
+    def write(name: str) -> dict:
+        if name not in kept:
+            result = matched[name](tables) if name in matched else reports[name](spark, folder)
+            result.write.mode("overwrite").parquet(f"{run}/{name}")
+        return {"report": name, "status": "kept" if name in kept else "written", "path": f"{run}/{name}"}
+
+    with ThreadPoolExecutor(AT_ONCE) as pool:
+        log = list(pool.map(write, reports))
     files, marker = _files(spark, run + "/_SUCCESS")
     files.create(marker).close()
     return log

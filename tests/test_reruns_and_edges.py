@@ -75,6 +75,14 @@ def test_suite_resumes_a_stopped_run_and_refreshes_after_a_finished_one(spark):
     assert [spark.read.parquet(e["path"]).count() for e in log] == [5, 5]
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_suite_reports_on_matched_rows_equal_the_single_reports(spark, folder):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    reports = {name: suite.REPORTS[name] for name in suite.MATCHED_REPORTS}
+    for entry in suite.run_suite(spark, folder, tempfile.mkdtemp(prefix="suite-"), reports):
+        assert rows_of(spark.read.parquet(entry["path"])) == rows_of(reports[entry["report"]](spark, folder))
+
+
 def test_integrity_check_fails_on_a_repeated_key_whatever_is_read(spark):
     day = dt.date(2022, 1, 1)
     tables = make_tables(spark, customers=[(1, "A", day), (1, "B", day)], restaurants=[(1, "R", "Pune", None)], riders=[(1, "V", day)],
