@@ -36,6 +36,10 @@ class DigestIndex:
          .option("path", self.folder).mode("append").saveAsTable(self.table))
         return new
 
+    def close(self) -> None:
+        """Takes the index out of the catalog; its files stay for the next run."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.table}")
+
 
 def mark_copies(docs: DataFrame, index: DigestIndex | None = None, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row for each row of docs: (key, keep_id, group_size, kept, text_sha256).
@@ -46,6 +50,7 @@ def mark_copies(docs: DataFrame, index: DigestIndex | None = None, key: str = "d
     keep_id names the document that was; without one, a new index is made.
     """
     spark = docs.sparkSession
+    own = index is None
     index = index or DigestIndex(spark, new_folder(spark, "digest-index"))
     rows = written(docs.select(docs[key].cast("long").alias("key"), F.unhex(F.sha2(F.coalesce(docs[text], F.lit("")), 256)).alias("digest"))
                    .withColumn("row", F.monotonically_increasing_id()), "digests")
@@ -55,6 +60,8 @@ def mark_copies(docs: DataFrame, index: DigestIndex | None = None, key: str = "d
     new = index.add(groups).select("digest", F.lit(True).alias("is_new"))
     before = index.rows().withColumnRenamed("keep_key", "first_key")
     groups = written(groups.join(before, "digest").join(new, "digest", "left"), "digest-decisions")
+    if own:
+        index.close()
     return rows.join(groups, "digest").select(
         F.col("key").alias(key), F.col("first_key").alias("keep_id"), "group_size",
         (F.coalesce("is_new", F.lit(False)) & (F.col("row") == F.col("keep_row"))).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256"))

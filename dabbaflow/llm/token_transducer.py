@@ -25,6 +25,8 @@ OTHERS = 4
 CHUNK = 128
 #: Texts are read in slices of about so many characters, and states beyond this number are compiled anew.
 SLICE, MOST_STATES = 1 << 20, 1 << 20
+#: A kind of chunk and one of its entry states make one number: kind * STATES + state.
+STATES = 1 << 32
 PROBES = ("", " ", "a", "  ab  c\n", "It's 12 cafés　<s>\t中\U0001f600 " + " " * 19 + "x", "aaaaaaaaaaaaaaaaaaaaaaaa")
 
 
@@ -120,14 +122,74 @@ class TokenTransducer:
             rows = self.known.find(keys)
         return self.moves[rows], self.emits[rows]
 
+    def _settle(self, columns: np.ndarray, chunks: np.ndarray, state: np.ndarray, after: np.ndarray, emitted: np.ndarray | None = None) -> np.ndarray:
+        """Reads chunks from other entry states, each as far as it differs from the first reading; gives their last states.
+
+        emitted: takes over the changes of the token count, if given.
+        """
+        last = after[-1, chunks]
+        active = np.arange(len(chunks))
+        for n in range(CHUNK):
+            state, change = self._read(state, columns[n, chunks[active]])
+            if emitted is not None:
+                emitted[n, chunks[active]] = change
+            apart = state != after[n, chunks[active]]
+            active, state = active[apart], state[apart]
+            if not len(active):
+                return last
+        last[active] = state
+        return last
+
+    def _state_maps(self, columns: np.ndarray, after: np.ndarray, sample: np.ndarray, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each kind of chunk and each state in which one may be entered, as sorted numbers: the state in which it ends.
+
+        A map covers all states in which a neighbour before can end, from
+        whatever entry state of its own map.  These are few: chunks forget
+        where they came from at a word start, and long words of one pattern
+        pass through few states.
+        """
+        before, behind = np.divmod(np.unique(kind[:-1] * len(sample) + kind[1:]), len(sample))
+        entries = fresh = np.arange(len(sample)) * STATES
+        ends = last = after[-1, sample].astype(np.int64)
+        while len(fresh):
+            low, high = (np.searchsorted(before, fresh // STATES, side) for side in ("left", "right"))
+            pairs = np.repeat(low - np.cumsum(high - low) + high - low, high - low)
+            fresh = np.unique(behind[pairs + np.arange(len(pairs))] * STATES + np.repeat(last, high - low))
+            fresh = fresh[~np.isin(fresh, entries)]
+            last = self._settle(columns, sample[fresh // STATES], fresh % STATES, after).astype(np.int64)
+            entries, ends = np.concatenate([entries, fresh]), np.concatenate([ends, last])
+        order = np.argsort(entries)
+        return entries[order], ends[order]
+
+    def _entries(self, columns: np.ndarray, after: np.ndarray) -> np.ndarray:
+        """The state in which each chunk is entered, by a parallel prefix scan over the chunks' state maps.
+
+        Chunks of equal content share a map.  Each turn of the scan composes
+        neighbouring maps, which doubles the number of chunks that one spans.
+        """
+        chunks = after.shape[1]
+        content = np.ascontiguousarray(columns.T).view(f"V{CHUNK * columns.itemsize}").ravel()
+        _, sample, kind = np.unique(content, return_index=True, return_inverse=True)
+        entries, ends = self._state_maps(columns, after, sample, kind)
+        first = np.searchsorted(entries, np.arange(len(sample) + 1) * STATES)
+        place = np.concatenate([[0], np.cumsum(np.diff(first)[kind])])
+        chunk = np.repeat(np.arange(chunks), np.diff(place))
+        row = np.arange(place[-1]) - place[chunk] + first[kind[chunk]]
+        behind = np.minimum(chunk + 1, chunks - 1)
+        jump = place[behind] + np.searchsorted(entries, kind[behind] * STATES + ends[row]) - first[kind[behind]]
+        jump = np.minimum(jump, place[-1] - 1)  # nothing follows the last chunk
+        path = np.zeros(1, np.int64)  # the first chunk is entered in the first state
+        while len(path) < chunks:
+            path = np.concatenate([path, jump[path]])
+            jump = jump[jump]
+        return entries[row[path[:chunks]]] % STATES
+
     def emissions(self, symbols: np.ndarray) -> np.ndarray:
         """The change of the token count at each symbol of a stream that begins with START.
 
         All chunks of the stream are read at once, as if each began a text.
-        Then every chunk whose predecessor ends in another state than assumed
-        is read again from there, as far as the two readings differ.  Chunks
-        forget their entry state at the first word start, so one such scan
-        composes nearly all of them; only longer words take more.
+        The chunks' state maps give the true entry states, and chunks entered
+        in another state than assumed are corrected.
         """
         chunks = -(-len(symbols) // CHUNK)
         columns = np.zeros(chunks * CHUNK, np.int32)
@@ -138,20 +200,10 @@ class TokenTransducer:
         for n in range(CHUNK):
             state, emitted[n] = self._read(state, columns[n])
             after[n] = state
-        entry = np.zeros(chunks, np.int32)
-        while True:
-            true_entry = np.concatenate([[0], after[-1, :-1]])
-            active = np.flatnonzero(true_entry != entry)
-            if not len(active):
-                return emitted.T.reshape(-1)[: len(symbols)]
-            entry, state = true_entry, true_entry[active]
-            for n in range(CHUNK):
-                state, emitted[n, active] = self._read(state, columns[n, active])
-                changed = state != after[n, active]
-                after[n, active] = state
-                active, state = active[changed], state[changed]
-                if not len(active):
-                    break
+        entry = self._entries(columns, after)
+        other = np.flatnonzero(entry)
+        self._settle(columns, other, entry[other], after, emitted)
+        return emitted.T.reshape(-1)[: len(symbols)]
 
     def count(self, texts: list[str]) -> np.ndarray:
         """Tokens of each text, without begin, end or other added tokens."""

@@ -15,6 +15,7 @@ import tokenizers
 from pyspark.sql import functions as F
 
 from dabbaflow.llm import (exact_copies, main_text, mixing, near_copies, nearest, packing, repeats, sharding, spot_signatures, token_counts, toxicity)
+from dabbaflow.llm.token_transducer import TokenTransducer
 
 LONG = " ".join(f"w{n * n % 977}" for n in range(6000))
 PASSAGE = " ".join(f"shared{n}" for n in range(20))
@@ -53,6 +54,18 @@ def test_token_counts_equal_the_library(docs, none):
     assert token_counts.token_counts(none, model).count() == 0
 
 
+@pytest.mark.parametrize("pattern", ["a", "=", "abc", "abcdefg", "x1", "日本", "aab ="])
+def test_tokens_of_very_long_words_equal_the_library_and_take_one_scan(pattern):
+    model = file("piece_bpe_32k.model")
+    text = pattern * (200_000 // len(pattern))
+    transducer = TokenTransducer(model)
+    begun = time.perf_counter()
+    counts = transducer.count([text, "", "b" + text, text[:130]])
+    assert time.perf_counter() - begun < 5
+    library = sentencepiece.SentencePieceProcessor(model_file=model)
+    assert counts.tolist() == [len(library.encode(t)) for t in (text, "", "b" + text, text[:130])]
+
+
 def test_repeated_spans_equal_brute_force(docs, none):
     low, first = -(2**63), {}
     texts = [(low if k is None else k, words(t)) for k, t, _ in DOCS]
@@ -102,12 +115,17 @@ def test_copies_keep_one_row_of_each_text(docs, none):
     kept = exact_copies.drop_copies(docs)
     assert kept.columns == docs.columns and kept.count() == len(sizes)
     assert exact_copies.mark_copies(none).count() == 0
+    assert not none.sparkSession.catalog.listTables(pattern="digests_*")
 
 
 def test_digest_index_remembers_earlier_runs(spark, docs, tmp_path):
     folder = str(tmp_path / "index")
-    exact_copies.mark_copies(docs.where("doc_id < 9"), exact_copies.DigestIndex(spark, folder, 4)).count()
-    again = exact_copies.mark_copies(docs.where("doc_id in (5, 13)"), exact_copies.DigestIndex(spark, folder, 4)).collect()
+    first = exact_copies.DigestIndex(spark, folder, 4)
+    exact_copies.mark_copies(docs.where("doc_id < 9"), first).count()
+    first.close()
+    second = exact_copies.DigestIndex(spark, folder, 4)
+    again = exact_copies.mark_copies(docs.where("doc_id in (5, 13)"), second).collect()
+    second.close()
     assert {(r["doc_id"], r["kept"]) for r in again} == {(5, False), (13, True)}
 
 
