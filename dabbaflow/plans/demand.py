@@ -201,15 +201,33 @@ CUBE = ("city", "month", "time_slot")
 def sales_cube(orders: DataFrame, restaurants: DataFrame) -> DataFrame:
     """Orders, sales and customers by city, month and two-hour slot, with every subtotal.
 
-    Orders are summed up for each customer first, so that the eight levels are
-    made from those sums and not from the orders.
+    Distinct customers cannot be added up.  So at each level a customer counts on
+    the first of their rows in each combination, which can be.  Sorting a
+    customer's rows in three ways finds those of all levels, and the subtotals are
+    made from one row for each city, month and slot.
     """
-    slot = slot_label(clock_hour(F.col("order_time")))
-    per = (orders.join(restaurants.select("restaurant_id", "city"), "restaurant_id")
-           .groupBy("city", month_key().alias("month"), slot.alias("time_slot"), "customer_id").agg(F.count(F.lit(1)).alias("n"), F.sum("total_amount").alias("amount")))
+    start = slot_start(clock_hour(F.col("order_time")))
+    rows = (orders.join(restaurants.select("restaurant_id", "city"), "restaurant_id")
+            .groupBy("customer_id", "city", F.trunc("order_date", "month").alias("month"), start.alias("time_slot"))
+            .agg(F.count(F.lit(1)).alias("n"), F.sum("total_amount").alias("amount")))
+    firsts = {CUBE: F.lit(True)}
+    for turn in range(3):
+        by = CUBE[turn:] + CUBE[:turn]
+        in_order = Window.partitionBy("customer_id").orderBy(*by)
+        rows = rows.select("*", (F.row_number().over(in_order) == 1).alias(f"first_{turn}"), *[F.lag(c).over(in_order).alias(f"{c}_{turn}") for c in by[:2]])
+        first = F.col(f"first_{turn}")
+        firsts.setdefault((), first)
+        for n in (1, 2):
+            first = first | ~F.equal_null(F.col(by[n - 1]), F.col(f"{by[n - 1]}_{turn}"))
+            firsts[tuple(c for c in CUBE if c in by[:n])] = first
+    known = F.col("customer_id").isNotNull()
+    levels = {"+".join(level) or "total": first for level, first in firsts.items()}
+    sums = rows.groupBy(*CUBE).agg(F.sum("n").alias("n"), F.sum("amount").alias("amount"), *[F.count_if(known & first).alias(f"in_{level}") for level, first in levels.items()])
     kept = F.concat_ws("+", *[F.when(F.grouping(c) == 0, c) for c in CUBE])
-    cube = per.cube(*CUBE).agg(kept.alias("level"), F.sum("n").alias("orders"), F.sum("amount").cast(MONEY).alias("sales"), F.count_distinct("customer_id").alias("customers"))
-    return cube.select(F.when(F.col("level") == "", "total").otherwise(F.col("level")).alias("level"), *CUBE, "orders", "sales", "customers")
+    cube = sums.cube(*CUBE).agg(F.when(kept == "", "total").otherwise(kept).alias("level"), F.sum("n").alias("orders"), F.sum("amount").cast(MONEY).alias("sales"),
+                                *[F.sum(f"in_{level}").alias(f"in_{level}") for level in levels])
+    customers = F.coalesce(*[F.when(F.col("level") == level, F.col(f"in_{level}")) for level in levels])
+    return cube.select("level", "city", F.date_format("month", "yyyy-MM").alias("month"), slot_label(F.col("time_slot")).alias("time_slot"), "orders", "sales", customers.alias("customers"))
 
 
 SALES_CUBE_SQL = f"""
