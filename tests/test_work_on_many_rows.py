@@ -1,7 +1,7 @@
 """Reports do not make far more rows than they read."""
 
 from marketplace import make_tables, order
-from dabbaflow.plans import demand
+from dabbaflow.plans import demand, operations
 
 
 def steps(node):
@@ -29,3 +29,10 @@ def test_subtotals_are_not_made_from_a_copy_of_all_customers_for_each_level(spar
     cube = demand.sales_cube(t.orders, t.restaurants)
     assert most_rows(cube) == 200
     assert [r.customers for r in cube.collect()] == [200] * 8
+
+
+def test_series_without_a_busy_day_are_not_written_out(spark):
+    quiet = [order(n, day=day) for n, day in enumerate(["2022-01-01", "2023-05-01", "2024-12-31"])]
+    report = operations.restaurant_order_anomalies(make_tables(spark, orders=quiet).orders)
+    assert most_rows(report) <= 3
+    assert report.collect() == []
