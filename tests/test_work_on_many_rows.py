@@ -1,6 +1,6 @@
 """Reports do not make far more rows than they read."""
 
-from marketplace import make_tables, order
+from marketplace import delivery, make_tables, order
 from dabbaflow.plans import demand, operations
 
 
@@ -36,3 +36,17 @@ def test_series_without_a_busy_day_are_not_written_out(spark):
     report = operations.restaurant_order_anomalies(make_tables(spark, orders=quiet).orders)
     assert most_rows(report) <= 3
     assert report.collect() == []
+
+
+def keys_in_memory(report):
+    """Runs a report and returns the keys of each table that its aggregations keep in memory."""
+    report.collect()
+    ran = steps(report._jdf.queryExecution().executedPlan())
+    return [s.simpleString(1000).split("keys=[")[1].split("]")[0] for s in ran if s.getClass().getSimpleName() == "HashAggregateExec"]
+
+
+def test_open_orders_are_not_kept_in_memory_by_order(spark):
+    t = make_tables(spark, restaurants=[(1, "Spice Hub", "Pune", None)], orders=[order(1), order(2)], deliveries=[delivery(1, 1), delivery(2, 2), delivery(3, 2, time="12:20:00")])
+    peaks = operations.city_peak_open_orders(t.orders, t.deliveries, t.restaurants)
+    assert not any("order_id" in keys for keys in keys_in_memory(peaks))
+    assert [(r.peak_orders, r.peak_time) for r in peaks.collect()] == [(2, "12:00:00")]
