@@ -119,10 +119,18 @@ SELECT *, lag(total_sales) OVER (ORDER BY year, month) AS prev_month_sales FROM
 
 
 def daily_order_summary(orders: DataFrame) -> DataFrame:
-    """Per order date: orders, revenue, distinct customers and distinct restaurants."""
-    return orders.groupBy("order_date").agg(
-        F.count(F.lit(1)).alias("orders"), F.sum("total_amount").cast(MONEY).alias("revenue"),
-        F.count_distinct("customer_id").alias("customers"), F.count_distinct("restaurant_id").alias("restaurants"))
+    """Per order date: orders, revenue, distinct customers and distinct restaurants.
+
+    Customers and restaurants are told apart in steps of their own, so that a
+    task holds one of these sets at a time.
+    """
+    sums = orders.groupBy("order_date").agg(F.count(F.lit(1)).alias("orders"), F.sum("total_amount").alias("revenue"))
+    for name in ("customers", "restaurants"):
+        one = f"{name[:-1]}_id"
+        seen = orders.where(F.col(one).isNotNull()).select("order_date", one).distinct()
+        sums = sums.unionByName(seen.groupBy("order_date").agg(F.count(F.lit(1)).alias(name)), allowMissingColumns=True)
+    total = lambda name: F.coalesce(F.sum(name), F.lit(0).cast("long")).alias(name)
+    return sums.groupBy("order_date").agg(total("orders"), F.sum("revenue").cast(MONEY).alias("revenue"), total("customers"), total("restaurants"))
 
 
 DAILY_ORDER_SUMMARY_SQL = """

@@ -50,3 +50,9 @@ def test_open_orders_are_not_kept_in_memory_by_order(spark):
     peaks = operations.city_peak_open_orders(t.orders, t.deliveries, t.restaurants)
     assert not any("order_id" in keys for keys in keys_in_memory(peaks))
     assert [(r.peak_orders, r.peak_time) for r in peaks.collect()] == [(2, "12:00:00")]
+
+
+def test_customers_and_restaurants_of_a_day_are_not_kept_in_one_table(spark):
+    days = demand.daily_order_summary(make_tables(spark, orders=[order(1), order(2, customer_id=None), order(3, restaurant_id=2)]).orders)
+    assert not any("customer_id" in keys and "restaurant_id" in keys for keys in keys_in_memory(days))
+    assert [(r.orders, r.customers, r.restaurants) for r in days.collect()] == [(3, 1, 2)]
