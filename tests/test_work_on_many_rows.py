@@ -56,3 +56,10 @@ def test_customers_and_restaurants_of_a_day_are_not_kept_in_one_table(spark):
     days = demand.daily_order_summary(make_tables(spark, orders=[order(1), order(2, customer_id=None), order(3, restaurant_id=2)]).orders)
     assert not any("customer_id" in keys and "restaurant_id" in keys for keys in keys_in_memory(days))
     assert [(r.orders, r.customers, r.restaurants) for r in days.collect()] == [(3, 1, 2)]
+
+
+def test_waits_are_found_without_a_table_of_all_orders(spark):
+    t = make_tables(spark, orders=[order(1), order(2), order(3, time="13:00:00")], deliveries=[delivery(1, 1), delivery(1, 1), delivery(2, 2), delivery(3, 3, time="13:10:00")])
+    days = operations.rider_idle_time(t.orders, t.deliveries)
+    assert not any("order_id" in keys for keys in keys_in_memory(days))
+    assert [(r.orders, r.waits, int(r.idle_minutes)) for r in days.collect()] == [(3, 1, 30)]
