@@ -22,37 +22,35 @@ def restaurant_communities(orders: DataFrame, restaurants: DataFrame) -> DataFra
     """
     pairs = orders.where("customer_id IS NOT NULL").select("customer_id", "restaurant_id").distinct().join(restaurants.select("restaurant_id"), "restaurant_id", "left_semi").checkpoint()
     degree = lambda member: pairs.groupBy(member).agg(F.count(F.lit(1)).alias(f"{member}_links"))
-    links = pairs.join(degree("customer_id"), "customer_id").join(degree("restaurant_id"), "restaurant_id").checkpoint()
-    total = links.count()
+    total = pairs.count()
     of_city = restaurants.groupBy(F.col("city").alias("of")).agg(F.min("restaurant_id").alias("community"))
     outlets = degree("restaurant_id").join(restaurants.select("restaurant_id", "city"), "restaurant_id").join(of_city, F.col("city").eqNullSafe(F.col("of")))
     outlets = outlets.select("restaurant_id", "restaurant_id_links", "community").checkpoint()
-    customers = _best_communities(links, "customer_id", "restaurant_id", outlets, total)
+    customers = _best_communities(pairs, "customer_id", "restaurant_id", outlets, total, degree("customer_id").withColumn("community", F.lit(None).cast("long")))
     few = outlets.count() // 1000
     for _ in range(MOST_ROUNDS):
-        moved = _best_communities(links, "restaurant_id", "customer_id", customers, total, outlets)
+        moved = _best_communities(pairs, "restaurant_id", "customer_id", customers, total, outlets)
         changes = moved.join(outlets.withColumnRenamed("community", "before"), "restaurant_id").where(F.col("community") != F.col("before")).count()
-        outlets, customers = moved, _best_communities(links, "customer_id", "restaurant_id", moved, total, customers)
+        outlets, customers = moved, _best_communities(pairs, "customer_id", "restaurant_id", moved, total, customers)
         if changes <= few:
             break
     rows = [side.select(F.lit(name).alias("member"), F.col(f"{name}_id").alias("id"), "community") for name, side in (("customer", customers), ("restaurant", outlets))]
     return rows[0].unionByName(rows[1])
 
 
-def _best_communities(links: DataFrame, member: str, other: str, others: DataFrame, total: int, before: DataFrame | None = None) -> DataFrame:
+def _best_communities(pairs: DataFrame, member: str, other: str, others: DataFrame, total: int, before: DataFrame) -> DataFrame:
     """The community that suits each member best, given those of the other side.
 
     A community is worth the member's links to it less those expected by chance.
     A member that no community suits gets one of its own; of equal ones the
-    member stays where it was.
+    member stays where it was.  `before` has the number of links of each member,
+    so the links themselves are no more than pairs of ids.
     """
     sizes = others.groupBy("community").agg(F.sum(f"{other}_links").alias("size"))
-    ties = links.join(others.select(other, "community"), other).groupBy(member, f"{member}_links", "community").agg(F.count(F.lit(1)).alias("n"))
+    ties = pairs.join(others.select(other, "community"), other).groupBy(member, "community").agg(F.count(F.lit(1)).alias("n"))
+    ties = ties.join(sizes, "community").join(before.withColumnRenamed("community", "_before"), member)
     worth = F.col("n") - F.col(f"{member}_links") * (F.col("size") / total)
-    ties = ties.join(sizes, "community")
-    stays = F.lit(False)
-    if before is not None:
-        ties, stays = ties.join(before.select(member, F.col("community").alias("_before")), member), F.col("community") == F.col("_before")
+    stays = F.coalesce(F.col("community") == F.col("_before"), F.lit(False))
     best = ties.groupBy(member, f"{member}_links").agg(F.max(F.struct(worth.alias("worth"), stays.alias("stays"), "community")).alias("best"))
     alone = F.xxhash64(F.lit(member), member)
     return best.select(member, f"{member}_links", F.when(F.col("best.worth") >= 0, F.col("best.community")).otherwise(alone).alias("community")).checkpoint()

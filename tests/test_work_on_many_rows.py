@@ -1,7 +1,7 @@
 """Reports do not make far more rows than they read."""
 
 from marketplace import delivery, make_tables, order
-from dabbaflow.plans import demand, operations
+from dabbaflow.plans import demand, networks, operations
 
 
 def steps(node):
@@ -63,3 +63,11 @@ def test_waits_are_found_without_a_table_of_all_orders(spark):
     days = operations.rider_idle_time(t.orders, t.deliveries)
     assert not any("order_id" in keys for keys in keys_in_memory(days))
     assert [(r.orders, r.waits, int(r.idle_minutes)) for r in days.collect()] == [(3, 1, 30)]
+
+
+def test_communities_are_found_from_pairs_of_ids(spark):
+    pairs = spark.createDataFrame([(1, 10), (1, 11), (2, 12)], "customer_id long, restaurant_id long")
+    outlets = spark.createDataFrame([(10, 1, 5), (11, 1, 5), (12, 1, 6)], "restaurant_id long, restaurant_id_links long, community long")
+    customers = spark.createDataFrame([(1, 2, None), (2, 1, None)], "customer_id long, customer_id_links long, community long")
+    best = networks._best_communities(pairs, "customer_id", "restaurant_id", outlets, 3, customers)
+    assert sorted(map(tuple, best.collect())) == [(1, 2, 5), (2, 1, 6)]
