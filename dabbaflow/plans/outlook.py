@@ -35,8 +35,9 @@ def restaurant_recommendations(orders: DataFrame, restaurants: DataFrame, as_of:
     """Up to n restaurants for each customer: the most ordered ones of the customer's cities that are new to them.
 
     Whoever tried k restaurants of a city finds n new ones among its first
-    n + k, or all there are.  So only those places are looked up, and the work
-    grows with the orders, not with customers times restaurants.
+    n + k, or all there are.  The places of those k are known, so only n others
+    are looked up in each city, and the work grows with the orders, not with
+    customers times restaurants.
     """
     past = orders.where((F.col("order_date") < F.lit(as_of)) & F.col("customer_id").isNotNull())
     tried = (past.groupBy("customer_id", "restaurant_id").agg(F.count(F.lit(1)).alias("orders"))
@@ -44,9 +45,11 @@ def restaurant_recommendations(orders: DataFrame, restaurants: DataFrame, as_of:
     # a fraction from the id puts equally popular restaurants in a fixed order
     popular = tried.groupBy("restaurant_id", "city").agg(F.sum("orders").alias("orders")).select(
         "restaurant_id", "city", (F.col("orders") + F.pmod(F.xxhash64("restaurant_id"), F.lit(1_000_000_000)) / 1e9).alias("popularity"))
-    places = rank_in_group(popular, "city", "popularity", "place")
-    looked_up = tried.groupBy("customer_id", "city").agg(F.count(F.lit(1)).alias("k")).select(
-        "customer_id", "city", F.explode(F.sequence(F.lit(1), (F.col("k") + n).cast("int"))).alias("place"))
-    new = looked_up.join(places, ["city", "place"]).join(tried.select("customer_id", "restaurant_id"), ["customer_id", "restaurant_id"], "left_anti")
+    tied = Window.partitionBy("city", "place").orderBy("restaurant_id")
+    places = rank_in_group(popular, "city", "popularity", "place").withColumn("place", F.col("place") + F.row_number().over(tied) - 1)
+    known = tried.select("customer_id", "restaurant_id").join(places.select("restaurant_id", "city", "place"), "restaurant_id")
+    known = known.groupBy("customer_id", "city").agg(F.collect_set("place").alias("known"))
+    others = F.slice(F.array_except(F.sequence(F.lit(1), F.size("known") + n), "known"), 1, n)
+    new = known.select("customer_id", "city", F.explode(others).alias("place")).join(places, ["city", "place"])
     best = Window.partitionBy("customer_id").orderBy(F.col("popularity").desc(), "restaurant_id")
     return new.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n).select("customer_id", "rank", "restaurant_id")

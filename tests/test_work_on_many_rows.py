@@ -1,7 +1,7 @@
 """Reports do not make far more rows than they read."""
 
 from marketplace import delivery, make_tables, order
-from dabbaflow.plans import demand, networks, operations
+from dabbaflow.plans import demand, networks, operations, outlook
 
 
 def steps(node):
@@ -71,3 +71,12 @@ def test_communities_are_found_from_pairs_of_ids(spark):
     customers = spark.createDataFrame([(1, 2, None), (2, 1, None)], "customer_id long, customer_id_links long, community long")
     best = networks._best_communities(pairs, "customer_id", "restaurant_id", outlets, 3, customers)
     assert sorted(map(tuple, best.collect())) == [(1, 2, 5), (2, 1, 6)]
+
+
+def test_restaurants_that_a_customer_knows_are_not_looked_up(spark):
+    known = [(customer, restaurant) for customer in range(40) for restaurant in range(30)] + [(40, restaurant) for restaurant in range(30, 60)]
+    t = make_tables(spark, restaurants=[(n, f"Outlet {n}", "Pune", None) for n in range(60)], orders=[order(n, *pair) for n, pair in enumerate(known)])
+    offers = outlook.restaurant_recommendations(t.orders, t.restaurants)
+    assert most_rows(offers) <= len(known)
+    assert offers.count() == 41 * 10
+    assert not {(r.customer_id, r.restaurant_id) for r in offers.collect()} & set(known)
