@@ -1,7 +1,7 @@
 """Reports do not make far more rows than they read."""
 
 from marketplace import delivery, make_tables, order
-from dabbaflow.plans import demand, networks, operations, outlook
+from dabbaflow.plans import demand, facts, networks, operations, outlook
 
 
 def steps(node):
@@ -80,3 +80,11 @@ def test_restaurants_that_a_customer_knows_are_not_looked_up(spark):
     assert most_rows(offers) <= len(known)
     assert offers.count() == 41 * 10
     assert not {(r.customer_id, r.restaurant_id) for r in offers.collect()} & set(known)
+
+
+def test_names_of_riders_are_joined_before_deliveries_meet_orders(spark):
+    t = make_tables(spark, customers=[(1, "Asha", None)], restaurants=[(1, "Spice Hub", "Pune", None)], riders=[(1, "Ravi", None)], orders=[order(1)], deliveries=[delivery(1, 1)])
+    report = facts.order_delivery_facts(t)
+    assert [(r.customer_name, r.restaurant_name, r.rider_name) for r in report.collect()] == [("Asha", "Spice Hub", "Ravi")]
+    joins = [s for s in steps(report._jdf.queryExecution().executedPlan()) if "[rider_id#" in s.simpleString(1000) and "Join" in s.nodeName()]
+    assert joins and not any("order_item" in s.output().toString() for s in joins)
