@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
+from collections import Counter, defaultdict
 from fractions import Fraction
 
-from pyspark.ml.fpm import PrefixSpan
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -86,24 +88,75 @@ SELECT *, 1 - product(1 - reordered / at_risk) OVER (ORDER BY days) AS reorder_c
 """
 
 
+# more than the days from year 1 to year 9999
+DAYS = 2**23
+
+
+def _count_followers(sequences: list[tuple[int, ...]]):
+    """For mapInArrow: how many customers of a partition follow each of the sorted, equally long sequences.
+
+    The sequences form a tree of their beginnings, which all histories of a
+    block walk together.  A customer reaches a beginning on the first day that
+    completes it, and goes on from there to the first later day with the next dish.
+    """
+    levels = [sorted({s[:n] for s in sequences}) for n in range(len(sequences[0]) + 1)]
+    tree = []
+    for starts, longer in zip(levels, levels[1:]):
+        branches = Counter(s[:-1] for s in longer)
+        tree.append((np.cumsum([0, *(branches[s] for s in starts)]), np.array([s[-1] for s in longer])))
+    width = (max(map(max, sequences)) + 1) * DAYS
+
+    def count(batches):
+        total = np.zeros(len(sequences), dtype=np.int64)
+        # small blocks, as the walk holds a row for each customer and sequence
+        for block in (batch.column(0).slice(n, 256) for batch in batches for n in range(0, batch.num_rows, 256)):
+            purchases = block.flatten().to_numpy()
+            known = purchases < width
+            owner = np.repeat(np.arange(len(block)), block.value_lengths().to_numpy())
+            bought = np.append(np.sort((owner * width + purchases)[known]), np.iinfo(np.int64).max)
+            who, node, day = np.arange(len(block)), np.zeros(len(block), dtype=np.int64), np.zeros(len(block), dtype=np.int64)
+            for first, dish in tree:
+                branches = first[node + 1] - first[node]
+                origin = np.repeat(np.arange(len(node)), branches)
+                branch = np.arange(len(origin)) + np.repeat(first[node] - np.cumsum(branches) + branches, branches)
+                after = who[origin] * width + dish[branch] * DAYS + day[origin]
+                found = bought[np.searchsorted(bought, after, side="right")]
+                follows = found // DAYS == after // DAYS
+                who, node, day = who[origin[follows]], branch[follows], found[follows] % DAYS
+            total += np.bincount(node, minlength=len(total))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["sequence", "customers"])
+
+    return count
+
+
 def next_dish_sequences(orders: DataFrame, min_share: str = "0.02", min_customers: int = 10) -> DataFrame:
     """Dishes that many customers order one after another, each on a later day, with how many take the last step.
 
-    Sequences are mined by prefix projection.  Dishes that too few customers
-    order cannot be part of one and are left out first, so a customer's history
+    Sequences grow by one dish at a time.  Each partition counts who follows the
+    longer ones and only these counts are shuffled, so no task gathers the
+    histories of all who order a popular dish.  Dishes with too few orders
+    cannot be part of a sequence and are left out first, so a customer's history
     holds a bounded number of dishes for each day.  `min_share` is text, so that
     the limit is exact.
     """
-    bought = orders.where(F.col("customer_id").isNotNull() & F.col("order_item").isNotNull()).select("customer_id", "order_date", "order_item").distinct()
+    bought = orders.where(F.col("customer_id").isNotNull() & F.col("order_item").isNotNull())
     least = max(math.ceil(Fraction(min_share) * bought.select("customer_id").distinct().count()), min_customers)
-    usual = bought.select("customer_id", "order_item").distinct().groupBy("order_item").count().where(F.col("count") >= least)
-    daily = bought.join(usual, "order_item", "left_semi").groupBy("customer_id", "order_date").agg(F.array_sort(F.collect_set("order_item")).alias("dishes"))
-    history = daily.groupBy("customer_id").agg(F.array_sort(F.collect_list(F.struct("order_date", "dishes"))).alias("days"))
-    history = history.select(F.transform("days", lambda d: d["dishes"]).alias("sequence")).checkpoint()
-    # half a customer less than the least number, so that rounding the share cannot miss it
-    share = (least - 0.5) / max(history.count(), least)
-    found = PrefixSpan(minSupport=share, maxPatternLength=2**31 - 1).findFrequentSequentialPatterns(history)
-    found = found.where(F.forall("sequence", lambda s: F.size(s) == 1)).select(F.flatten("sequence").alias("dishes"), F.col("freq").alias("customers")).checkpoint()
-    before = found.select(F.col("dishes").alias("start"), F.col("customers").alias("started"))
-    longer = found.where(F.size("dishes") > 1).withColumn("start", F.slice("dishes", F.lit(1), F.size("dishes") - 1))
-    return longer.join(before, "start").select("dishes", "customers", (F.col("customers") / F.col("started")).alias("chance"))
+    # a dish with too few orders has too few customers as well
+    often = bought.groupBy("order_item").count().where(F.col("count") >= least)
+    dishes = sorted(r["order_item"] for r in often.collect())
+    # a purchase is one number, dish and day; orders without a date come before all others
+    dish = F.array_position(F.array(*map(F.lit, dishes)).cast("array<string>"), F.col("order_item"))
+    day = F.coalesce(F.unix_date("order_date") + DAYS // 4, F.lit(1))
+    history = bought.where(dish > 0).groupBy("customer_id").agg(F.collect_set((dish - 1) * DAYS + day).alias("purchases")).select("purchases").checkpoint()
+    found, longer = {}, [(n,) for n in range(len(dishes))]
+    while longer:
+        counts = history.mapInArrow(_count_followers(longer), "sequence long, customers long").groupBy("sequence").agg(F.sum("customers").alias("customers"))
+        frequent = {longer[n]: count for n, count in sorted(map(tuple, counts.where(F.col("customers") >= least).collect()))}
+        found |= frequent
+        # without any one of its dishes, a sequence has at least as many followers
+        endings = defaultdict(list)
+        for s in frequent:
+            endings[s[:-1]].append(s[-1])
+        longer = [(*s, n) for s in frequent for n in endings[s[1:]] if all((*s[:k], *s[k + 1 :], n) in frequent for k in range(len(s)))]
+    listed = [([dishes[n] for n in s], count, count / found[s[:-1]]) for s, count in found.items() if len(s) > 1]
+    return orders.sparkSession.createDataFrame(listed, "dishes array<string>, customers long, chance double")

@@ -6,6 +6,7 @@ import itertools
 import os
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from marketplace import data_root, make_tables, order, rows_of
@@ -97,6 +98,15 @@ def test_dish_sequences_equal_brute_force(spark):
     assert habits.next_dish_sequences(t.orders.limit(0)).count() == 0
 
 
+def test_partitions_hand_on_counts_of_followers_not_histories():
+    # made-up purchases of 1,000 customers: dish 0, then 1, for every other one on the same day; every fifth has dish 0 again later, all have an unlisted dish 7
+    day = lambda dish, n: dish * habits.DAYS + n
+    histories = [[day(0, 5), day(1, 5 + c % 2), day(7, 9), *([day(0, 8)] if c % 5 == 0 else [])] for c in range(1000)]
+    batches = [pa.record_batch([pa.array(histories[n : n + 600], pa.list_(pa.int64()))], ["purchases"]) for n in (0, 600)]
+    counted = [row for batch in habits._count_followers([(0, 0, 1), (0, 1, 0), (1, 0, 0)])(iter(batches)) for row in batch.to_pylist()]
+    assert counted == [{"sequence": 0, "customers": 0}, {"sequence": 1, "customers": 100}, {"sequence": 2, "customers": 0}]
+
+
 def test_meals_join_orders_less_than_two_hours_apart(spark):
     times = [("2023-05-01", "21:30:00"), ("2023-05-01", "23:29:59"), ("2023-05-02", "01:00:00"), ("2023-05-02", "03:00:00"), ("2023-05-02", "04:59:59"), ("2023-05-02", "bad")]
     t = make_tables(spark, orders=[order(n, day=day, time=clock) for n, (day, clock) in enumerate(times)])
